@@ -8,6 +8,7 @@ streams come from ``dualmode.sources.text.stream_text_lines``.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from dualmode.operators.files import per_file_counts
 from dualmode.operators.parse import classify_lines, valid_records
 from dualmode.sources.keyed import SnapshotTable
 from dualmode.sources.sinks import emit_rows
-from dualmode.streaming.runner import AVAILABLE_NOW, run_as_stream, start_stream, write_batch
+from dualmode.streaming.runner import AVAILABLE_NOW, batch_writer, run_as_stream, start_stream, write_batch
 
 #: Rows of the per-batch key counts.
 FILE_KEY_COUNTS_SCHEMA = "file string, key string, cnt bigint"
@@ -53,25 +54,34 @@ def start_per_batch_key_counts(
     *,
     threshold: int = DEFAULT_THRESHOLD,
     trigger: str | None = AVAILABLE_NOW,
-    emit: Callable[[Iterable[str]], None] | None = None,
+    emit: Callable[[int, Iterable[str]], None] | None = None,
 ) -> StreamingQuery:
     """Count passing lines per file and key in each micro-batch, with no carry-over.
 
     Each batch's rows go to ``out_dir/batch_id=<n>`` (replaced on a retry)
-    and are emitted as tuple-text lines by the executors that hold them.
+    and are emitted as tuple-text lines by the executors that hold them:
+    ``emit(batch_id, lines)`` is called once per partition (printing is the
+    default).
     """
+    handler = per_batch_key_counts_handler(out_dir, threshold=threshold, emit=emit)
+    return start_stream(lines_stream, handler, checkpoint, trigger=trigger)
+
+
+def per_batch_key_counts_handler(
+    out_dir: str,
+    *,
+    threshold: int = DEFAULT_THRESHOLD,
+    emit: Callable[[int, Iterable[str]], None] | None = None,
+):
+    """The micro-batch handler of ``start_per_batch_key_counts``."""
 
     def emit_batch(result: DataFrame, batch_id: int) -> None:
-        emit_rows(result.select("key", "cnt"), emit)
-
-    return run_as_stream(
-        lambda b: file_key_counts(b, threshold),
-        lines_stream,
-        out_dir,
-        checkpoint,
-        trigger=trigger,
-        on_result=emit_batch,
-    )
+        if emit is None:
+            emit_rows(result.select("key", "cnt"))
+        else:
+            emit_rows(result.select("key", "cnt"), functools.partial(emit, batch_id))
+
+    return batch_writer(lambda b: file_key_counts(b, threshold), out_dir, emit_batch)
 
 
 def start_lines_capture(lines_stream: DataFrame, out_dir: str, checkpoint: str, *, trigger: str | None = AVAILABLE_NOW) -> StreamingQuery:

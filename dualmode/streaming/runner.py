@@ -90,21 +90,16 @@ def read_batches(spark: SparkSession, out_dir: str, schema: str | None = None) -
     return df.withColumn("batch_id", df["batch_id"].cast("bigint"))
 
 
-def run_as_stream(
+def batch_writer(
     transform: Transform,
-    stream: DataFrame,
     out_dir: str,
-    checkpoint: str,
-    *,
-    trigger: str | None = AVAILABLE_NOW,
     on_result: Callable[[DataFrame, int], None] | None = None,
-    name: str | None = None,
-) -> StreamingQuery:
-    """Apply an unchanged batch ``transform`` to every micro-batch of ``stream``.
+) -> BatchHandler:
+    """A micro-batch handler that writes ``transform(batch)`` under the batch id.
 
-    Each batch's result goes to ``out_dir/batch_id=<n>``. ``on_result``, if
-    given, also receives the result (for example to emit it); the result is
-    kept in memory for the duration of the batch so the transform runs once.
+    ``on_result``, if given, also receives the result (for example to emit
+    it); the result is then kept in memory for the duration of the batch so
+    the transform runs once.
     """
 
     def handler(batch: DataFrame, batch_id: int) -> None:
@@ -119,4 +114,22 @@ def run_as_stream(
         finally:
             result.unpersist()
 
+    return handler
+
+
+def run_as_stream(
+    transform: Transform,
+    stream: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    *,
+    trigger: str | None = AVAILABLE_NOW,
+    on_result: Callable[[DataFrame, int], None] | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Apply an unchanged batch ``transform`` to every micro-batch of ``stream``.
+
+    Each batch's result goes to ``out_dir/batch_id=<n>``; see ``batch_writer``.
+    """
+    handler = batch_writer(transform, out_dir, on_result)
     return start_stream(stream, handler, checkpoint, trigger=trigger, name=name)
