@@ -28,7 +28,6 @@ REASON_EMPTY = "empty"
 REASON_SHORT = "short"
 REASON_BAD_VALUE = "bad_value"
 
-_BLANKS_AT_ENDS = r"^[ \t]+|[ \t]+$"
 _LEADING_BOM = "^\ufeff"  # one byte-order mark at the start
 
 
@@ -48,7 +47,7 @@ def field_at(fields: Column | str, pos: int) -> Column:
 
 def strip_blanks(text: Column | str) -> Column:
     """Remove leading and trailing spaces and tabs (and nothing else)."""
-    return F.regexp_replace(_col(text), _BLANKS_AT_ENDS, "")
+    return F.btrim(_col(text), F.lit(" \t"))
 
 
 def parse_value(text: Column | str) -> Column:

@@ -16,6 +16,7 @@ from dualmode.functions.lines import (
     parse_event_time,
     parse_value,
     split_line,
+    strip_blanks,
 )
 
 
@@ -53,6 +54,23 @@ def select_fields(
     )
 
 
+def computed_once(df: DataFrame, name: str, expr: F.Column) -> DataFrame:
+    """Add column ``name`` = ``expr``, evaluated exactly once per row.
+
+    The value is produced by exploding a one-element array. Catalyst never
+    pushes a filter below a generated column, nor inlines it into the
+    projections above, so a costly parse used by several later filters and
+    columns is not repeated inside each of them.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
+def _with_value(lines: DataFrame, line_col: str) -> DataFrame:
+    """Add ``_f`` (the fields) and ``_v`` (the parsed value), each computed once."""
+    step = computed_once(lines, "_f", split_line(line_col))
+    return computed_once(step, "_v", parse_value(strip_blanks(field_at("_f", 2))))
+
+
 def cast_int(lines: DataFrame, id_cols: list[str] | None = None, line_col: str = "line") -> DataFrame:
     """The value field of each line with at least three fields as a 64-bit integer.
 
@@ -60,9 +78,8 @@ def cast_int(lines: DataFrame, id_cols: list[str] | None = None, line_col: str =
     null when it did not.
     """
     ids = id_cols if id_cols is not None else ["line_id"]
-    fields = split_line(line_col)
-    val = parse_value(field_at(fields, 2))
-    return lines.where(F.size(fields) >= 3).select(*ids, val.alias("val"), val.isNotNull().alias("ok"))
+    step = _with_value(lines, line_col)
+    return step.where(F.size("_f") >= 3).select(*ids, F.col("_v").alias("val"), F.col("_v").isNotNull().alias("ok"))
 
 
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -72,18 +89,16 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     fields) and ``bad_value`` that applies. ``key`` is field 1 exactly as
     written.
     """
-    fields = split_line(line_col)
-    val = parse_value(field_at(fields, 2))
-    reason = line_reason(line_col, fields, val)
-    ok = reason.isNull()
-    return lines.withColumns(
+    step = _with_value(lines, line_col)
+    step = step.withColumn("reason", line_reason(line_col, "_f", "_v"))
+    ok = F.col("reason").isNull()
+    return step.withColumns(
         {
-            "reason": reason,
             "valid": ok,
-            "key": F.when(ok, field_at(fields, 1)),
-            "val": F.when(ok, val),
+            "key": F.when(ok, field_at("_f", 1)),
+            "val": F.when(ok, F.col("_v")),
         }
-    )
+    ).drop("_f", "_v")
 
 
 def valid_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -93,8 +108,8 @@ def valid_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def with_event_time(records: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``ts_text`` (field 0 as written) and ``ts`` (its UTC instant, or null)."""
-    ts_text = field_at(split_line(line_col), 0)
-    return records.withColumns({"ts_text": ts_text, "ts": parse_event_time(ts_text)})
+    with_text = records.withColumn("ts_text", F.substring_index(F.col(line_col), ",", 1))
+    return computed_once(with_text, "ts", parse_event_time("ts_text"))
 
 
 def parse_lines_typed(lines: DataFrame, id_cols: list[str] | None = None, line_col: str = "line") -> DataFrame:
