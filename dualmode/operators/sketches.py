@@ -15,16 +15,26 @@ from pyspark.sql import functions as F
 from dualmode.functions.lines import DEFAULT_THRESHOLD
 from dualmode.work import checkpoint_root
 
-#: Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DEFAULT_RSD = 0.01
+#: Log2 of the HyperLogLog sketch size: 2^14 buckets, about 0.8% relative standard error.
+DEFAULT_LG_K = 14
 
 
-def approx_distinct_keys(records: DataFrame, threshold: int = DEFAULT_THRESHOLD, rsd: float = DEFAULT_RSD) -> DataFrame:
+def distinct_estimate(col: F.Column | str, lg_k: int = DEFAULT_LG_K) -> F.Column:
+    """Estimated number of distinct non-null values of ``col``, from a mergeable HLL sketch.
+
+    The sketch (Apache DataSketches HLL) keeps exact hash coupons while the
+    set is small, so small counts come out exact, and switches to a fixed
+    ``2^lg_k``-bucket sketch as it grows: memory per group stays bounded.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_distinct_keys(records: DataFrame, threshold: int = DEFAULT_THRESHOLD, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Estimated distinct keys among valid and among passing records, in one pass."""
     passing_key = F.when(F.col("val") > F.lit(threshold), F.col("key"))
     return records.agg(
-        F.approx_count_distinct("key", rsd).cast("double").alias("est_valid_keys"),
-        F.approx_count_distinct(passing_key, rsd).cast("double").alias("est_pass_keys"),
+        distinct_estimate("key", lg_k).alias("est_valid_keys"),
+        distinct_estimate(passing_key, lg_k).alias("est_pass_keys"),
     )
 
 
