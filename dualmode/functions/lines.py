@@ -62,21 +62,34 @@ def parse_value(text: Column | str) -> Column:
     return F.when(s.rlike(VALUE_PATTERN), s.try_cast("bigint"))
 
 
-def parse_event_time(text: Column | str) -> Column:
-    """Event time of a time field as a UTC ``TIMESTAMP``, or null.
+def clean_event_time_text(text: Column | str) -> Column:
+    """A time field without one leading byte-order mark and surrounding spaces."""
+    return F.trim(F.regexp_replace(_col(text), _LEADING_BOM, ""))
 
-    One leading byte-order mark and surrounding spaces are removed; the rest
-    must be exactly ``yyyy-MM-dd HH:mm:ss`` naming a real instant. The zone
-    is given in the text itself, so the result does not depend on the
-    session time zone.
+
+def parse_clean_event_time(clean: Column | str) -> Column:
+    """UTC ``TIMESTAMP`` of a cleaned time field, or null.
+
+    The text must be exactly ``yyyy-MM-dd HH:mm:ss`` naming a real instant.
+    The zone is given in the text itself, so the result does not depend on
+    the session time zone.
     """
-    s = F.trim(F.regexp_replace(_col(text), _LEADING_BOM, ""))
+    s = _col(clean)
     return F.when(
         s.rlike(EVENT_TIME_PATTERN),
         F.try_to_timestamp(F.concat(s, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z")),
     )
 
 
+def parse_event_time(text: Column | str) -> Column:
+    """Event time of a time field as a UTC ``TIMESTAMP``, or null.
+
+    One leading byte-order mark and surrounding spaces are removed; the rest
+    must be exactly ``yyyy-MM-dd HH:mm:ss`` naming a real instant.
+    """
+    return parse_clean_event_time(clean_event_time_text(text))
+
+
 def line_reason(line: Column | str, fields: Column | str, val: Column | str) -> Column:
     """First reason that rejects a line, or null for a valid line."""
     line, fields, val = _col(line), _col(fields), _col(val)

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from dualmode.functions.lines import (
     field_at,
     line_reason,
-    parse_event_time,
     parse_value,
+    clean_event_time_text,
+    parse_clean_event_time,
     split_line,
-    strip_blanks,
 )
 
 
@@ -68,7 +68,7 @@ def computed_once(df: DataFrame, name: str, expr: F.Column) -> DataFrame:
 def _with_value(lines: DataFrame, line_col: str) -> DataFrame:
     """Add ``_f`` (the fields) and ``_v`` (the parsed value), each computed once."""
     step = computed_once(lines, "_f", split_line(line_col))
-    return computed_once(step, "_v", parse_value(strip_blanks(field_at("_f", 2))))
+    return computed_once(step, "_v", parse_value(field_at("_f", 2)))
 
 
 def cast_int(lines: DataFrame, id_cols: list[str] | None = None, line_col: str = "line") -> DataFrame:
@@ -109,7 +109,8 @@ def valid_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
 def with_event_time(records: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``ts_text`` (field 0 as written) and ``ts`` (its UTC instant, or null)."""
     with_text = records.withColumn("ts_text", F.substring_index(F.col(line_col), ",", 1))
-    return computed_once(with_text, "ts", parse_event_time("ts_text"))
+    cleaned = computed_once(with_text, "_tsc", clean_event_time_text("ts_text"))
+    return computed_once(cleaned, "ts", parse_clean_event_time("_tsc")).drop("_tsc")
 
 
 def parse_lines_typed(lines: DataFrame, id_cols: list[str] | None = None, line_col: str = "line") -> DataFrame:

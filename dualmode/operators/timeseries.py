@@ -93,6 +93,34 @@ def activity_sessions(records: DataFrame, gap_seconds: int = 30 * 60) -> DataFra
     ).drop("session")
 
 
+def fill_missing_hours(hourly: DataFrame) -> DataFrame:
+    """Each key's hourly counts from its first to its last counted hour, gaps as 0.
+
+    ``hourly`` is ``window_start, key, cnt``; the result is ``key, hour, cnt``.
+    Each counted hour carries the hours up to the key's next counted hour,
+    found with ``lead``, so the gaps are generated in the same pass without
+    a grid join.
+    """
+    w = Window.partitionBy("key").orderBy("window_start")
+    step = F.expr(f"INTERVAL {MICROS_PER_HOUR // 1_000_000} SECONDS")
+    hourly = hourly.withColumn("_next", F.lead("window_start").over(w))
+    start, nxt = F.col("window_start"), F.col("_next")
+    gap_hours = F.when(
+        nxt > start + step,
+        F.sequence(start + step, nxt - step, step),
+    ).otherwise(F.array().cast("array<timestamp>"))
+    rows = hourly.select(
+        "key",
+        F.explode(
+            F.concat(
+                F.array(F.struct(start.alias("hour"), F.col("cnt").cast("bigint").alias("cnt"))),
+                F.transform(gap_hours, lambda h: F.struct(h.alias("hour"), F.lit(0).cast("bigint").alias("cnt"))),
+            )
+        ).alias("r"),
+    )
+    return rows.select("key", "r.hour", "r.cnt")
+
+
 def hourly_anomalies(hourly: DataFrame, history: int = 24, z_limit: float = 3.0) -> DataFrame:
     """Key-hours whose count is more than ``z_limit`` deviations from the previous ``history`` hours.
 
@@ -100,30 +128,33 @@ def hourly_anomalies(hourly: DataFrame, history: int = 24, z_limit: float = 3.0)
     densely from its first to its last counted hour with zeros, then the
     mean and population standard deviation of the ``history`` hours before
     each hour give ``z``. Hours without a full history, or with a flat one,
-    are never flagged.
+    are never flagged. A key's series has one row per hour of its span, so
+    the per-key window is bounded by time, not by the number of lines.
     """
-    bounds = hourly.groupBy("key").agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
-    grid = bounds.select(
-        "key",
-        F.explode(F.sequence("lo", "hi", F.expr(f"INTERVAL {MICROS_PER_HOUR // 1_000_000} SECONDS"))).alias(
-            "hour"
-        ),
-    )
-    filled = grid.join(
-        hourly.select("key", F.col("window_start").alias("hour"), "cnt"), ["key", "hour"], "left"
-    ).withColumn("cnt", F.coalesce("cnt", F.lit(0)).cast("bigint"))
+    filled = fill_missing_hours(hourly)
     w = Window.partitionBy("key").orderBy("hour")
-    past = w.rowsBetween(-history, -1)
-    stats = filled.withColumns(
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    run = filled.withColumns(
         {
             "idx": F.row_number().over(w),
-            "mu": F.avg("cnt").over(past),
-            "sd": F.stddev_pop("cnt").over(past),
+            "cs": F.sum("cnt").over(upto),
+            "cq": F.sum(F.col("cnt") * F.col("cnt")).over(upto),
         }
     )
+    # Sums over the `history` hours before each hour, as differences of
+    # running sums: one ordered pass per key, exact integer arithmetic.
+    n = history
+
+    def window_sum(c: str) -> F.Column:
+        return F.lag(c, 1).over(w) - F.coalesce(F.lag(c, n + 1).over(w), F.lit(0))
+
+    sums = run.withColumns({"s": window_sum("cs"), "q": window_sum("cq")})
+    mu = F.col("s") / F.lit(float(n))
+    sd = F.sqrt((F.lit(n) * F.col("q") - F.col("s") * F.col("s")) / F.lit(float(n * n)))
+    stats = sums.where(F.col("idx") > n).withColumns({"mu": mu, "sd": sd})
     z = (F.col("cnt") - F.col("mu")) / F.col("sd")
     return (
-        stats.where((F.col("idx") > history) & (F.col("sd") > 0))
+        stats.where(F.col("sd") > 0)
         .withColumn("z", z)
         .where(F.abs("z") > z_limit)
         .select("key", "hour", "cnt", "mu", "sd", "z")
