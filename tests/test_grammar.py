@@ -1,4 +1,7 @@
-"""The record-line grammar, event times and the tuple-text format."""
+"""The record-line grammar, event times and the tuple-text format.
+
+Every line below is made up for the tests, malformed ones included.
+"""
 
 from __future__ import annotations
 
