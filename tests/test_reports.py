@@ -83,3 +83,17 @@ def test_single_file_sink_refuses_an_existing_folder(spark, data_dir, scratch):
     assert {r.n_files for r in R.sink_single_file(spark, tables, out).collect()} == {1}
     with pytest.raises(Exception, match="already exists"):
         R.sink_single_file(spark, tables, out)
+
+
+def test_backfill_chunks_replayed_as_a_stream_give_the_batch_counts(spark, data_dir, scratch):
+    from dualmode.sources.text import stream_text_lines
+    from dualmode.streaming import jobs as J
+    from dualmode.streaming.runner import await_stream
+
+    tables = f"{data_dir}/sf0.01"
+    chunks, totals, ckpt = f"{scratch}/chunks", f"{scratch}/totals", f"{scratch}/ckpt"
+    R.backfill_chunks_to_stream(spark, tables, chunks)
+    await_stream(J.start_running_totals(stream_text_lines(spark, chunks, max_files=5), totals, ckpt), 600)
+    streamed = {(r.key, r.cnt) for r in J.read_running_totals(spark, totals).collect()}
+    batch = {(r.key, r.cnt) for r in R.filtered_count_by_key(spark, tables).collect()}
+    assert streamed == batch
