@@ -71,25 +71,38 @@ def day_over_day(records: DataFrame) -> DataFrame:
 def activity_sessions(records: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
     """Per key, sessions of records separated by gaps longer than ``gap_seconds``.
 
-    Records are first counted per ``(key, ts)``; event times have whole
-    seconds, so a key's ordered history is at most one row per second of
-    its time span, whatever the number of lines. Gaps are measured between
-    consecutive distinct times and a new session starts where the gap is
-    strictly longer than the limit.
+    Built in two levels so that a key holding a large share of the lines is
+    never ordered in one task:
+
+    1. Records are counted per ``(key, ts)`` and sessions are cut within
+       each key and UTC day, in parallel over days.
+    2. Those day-level sessions (a handful per key and day) are ordered per
+       key, and a session is joined to the one before it when the gap
+       between them is at most the limit, which can only happen across a
+       day boundary.
+
+    A gap of exactly ``gap_seconds`` continues a session.
     """
+    gap_us = F.lit(gap_seconds * 1_000_000)
     per_ts = _timed(records).groupBy("key", "ts").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("key").orderBy("ts")
-    gap = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(w))
-    starts = per_ts.withColumn(
-        "new_session", F.when(gap.isNull() | (gap > F.lit(gap_seconds * 1_000_000)), 1).otherwise(0)
+    per_ts = per_ts.withColumn("day", utc_date("ts"))
+    w_day = Window.partitionBy("key", "day").orderBy("ts")
+    gap = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(w_day))
+    day_sessions = (
+        per_ts.withColumn("new", F.when(gap.isNull() | (gap > gap_us), 1).otherwise(0))
+        .withColumn("sid", F.sum("new").over(w_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy("key", "day", "sid")
+        .agg(F.min("ts").alias("start"), F.max("ts").alias("end"), F.sum("c").alias("n"))
     )
-    numbered = starts.withColumn(
-        "session", F.sum("new_session").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    w_key = Window.partitionBy("key").orderBy("start")
+    join_gap = F.unix_micros("start") - F.unix_micros(F.lag("end").over(w_key))
+    merged = day_sessions.withColumn("new", F.when(join_gap.isNull() | (join_gap > gap_us), 1).otherwise(0)).withColumn(
+        "session", F.sum("new").over(w_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    return numbered.groupBy("key", "session").agg(
-        F.min("ts").alias("session_start"),
-        F.max("ts").alias("session_end"),
-        F.sum("c").cast("bigint").alias("n_lines"),
+    return merged.groupBy("key", "session").agg(
+        F.min("start").alias("session_start"),
+        F.max("end").alias("session_end"),
+        F.sum("n").cast("bigint").alias("n_lines"),
     ).drop("session")
 
 
