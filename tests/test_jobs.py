@@ -173,3 +173,41 @@ def test_run_as_stream_equals_the_table_transform(spark, scratch):
         for r in J.file_key_distinct_values(read_text_lines(spark, land)).collect()
     }
     assert streamed == table == {("chunk0.csv", "red", 1), ("chunk0.csv", "blue", 1), ("chunk1.csv", "red", 1), ("chunk1.csv", "green", 1)}
+
+
+def _made_up_lines(rng) -> list[str]:
+    """Lines made up for the test, valid and malformed ones mixed."""
+    keys = ["AB123", "ab123", "AB123 ", '"AB123"', "", "ÉA001", "CD456"]
+    vals = ["51", "50", " 99", "+70", "051", "-60", "5_1", "1e2", "", "9223372036854775808"]
+    out = []
+    for i in range(120):
+        roll = rng.random()
+        if roll < 0.05:
+            out.append("")
+        elif roll < 0.1:
+            out.append("ts,key,val")
+        elif roll < 0.15:
+            out.append("2031-03-01 00:00:00;AB123;60")
+        else:
+            out.append(f"2031-03-01 00:{i % 60:02d}:00,{rng.choice(keys)},{rng.choice(vals)}")
+    return out
+
+
+def test_any_chunking_gives_the_batch_counts(spark, scratch):
+    import random
+
+    for seed in (1, 2):
+        rng = random.Random(seed)
+        lines = _made_up_lines(rng)
+        cuts = sorted(rng.sample(range(1, len(lines)), rng.randint(1, 4)))
+        chunks = ["".join(line + "\n" for line in lines[a:b]) for a, b in zip([0] + cuts, cuts + [len(lines)])]
+        base = os.path.join(scratch, f"s{seed}")
+        land = os.path.join(base, "in")
+        _land(land, chunks)
+        batch = _counts(batch_key_counts(spark, land, os.path.join(base, "b"), strict=False))
+        per_batch = _stream_counts(spark, land, os.path.join(base, "o"), os.path.join(base, "c"))
+        summed = _counts(per_batch.groupBy("key").agg(F.sum("cnt").alias("cnt")))
+        await_stream(J.start_running_totals(stream_text_lines(spark, land), os.path.join(base, "t"), os.path.join(base, "tc")), 300)
+        totals = _counts(J.read_running_totals(spark, os.path.join(base, "t")))
+        assert summed == totals == batch
+        assert per_batch.select("batch_id").distinct().count() <= len(chunks)
