@@ -585,6 +585,21 @@ SELECT v.file_id, count(*) AS n_parsed,
 FROM valid v JOIN feed_files f USING (file_id) WHERE v.ts IS NOT NULL GROUP BY v.file_id
 """
 
+def sender_quality_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sender and arrival day, the share of invalid lines, to spot gateways sending bad files."""
+    lines = classify_lines(feed_lines(spark, tables_dir))
+    return FL.sender_quality_by_day(lines, feed_files(spark, tables_dir))
+
+
+SENDER_QUALITY_TREND_SQL = PARSED_LINES_SQL + """,
+pf AS (SELECT file_id, count(*) AS n_lines, count(*) FILTER (WHERE reason IS NOT NULL) AS n_invalid
+       FROM lines GROUP BY file_id)
+SELECT f.sender, CAST(f.arrived_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_files,
+       CAST(coalesce(sum(pf.n_lines), 0) AS BIGINT) AS n_lines, CAST(coalesce(sum(pf.n_invalid), 0) AS BIGINT) AS n_invalid,
+       CASE WHEN coalesce(sum(pf.n_lines), 0) > 0 THEN sum(pf.n_invalid) / sum(pf.n_lines) END AS invalid_share
+FROM feed_files f LEFT JOIN pf USING (file_id) GROUP BY 1, 2
+"""
+
 # --------------------------------------------------------------------------
 # Readings
 
