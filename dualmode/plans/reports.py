@@ -149,15 +149,17 @@ def parse_lines_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
 PARSE_LINES_TYPED_SQL = PARSED_LINES_SQL + "SELECT line_id, ts, ts_text, key, val FROM valid"
 
 
-def validate_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validate_lines_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Classify every line, write valid records and quarantined lines, return the verdicts.
 
     One pass writes a single Parquet folder partitioned by ``status``:
     ``status=valid`` holds the valid records (``line_id, file_id, ts_text,
     key, val``) and ``status=quarantine`` the rejected lines (``file_id,
     line_no, line, reason``); readers of either side prune to its columns.
+    ``out_dir`` must not exist yet (a new folder under the checkpoint folder
+    by default).
     """
-    out = new_work_path(spark, "validated")
+    out = out_dir or new_work_path(spark, "validated")
     classified = with_event_time(classify_lines(feed_lines(spark, tables_dir)))
     status = F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("quarantine"))
     ok = F.col("valid")
