@@ -211,3 +211,31 @@ def test_any_chunking_gives_the_batch_counts(spark, scratch):
         totals = _counts(J.read_running_totals(spark, os.path.join(base, "t")))
         assert summed == totals == batch
         assert per_batch.select("batch_id").distinct().count() <= len(chunks)
+
+
+def test_since_skips_files_modified_at_or_before_the_cut(spark, scratch):
+    import datetime as dt
+
+    land, out, ckpt = (os.path.join(scratch, n) for n in ("in", "out", "ckpt"))
+    cut = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    t = cut.timestamp()
+    write_files(
+        land,
+        {"old.csv": CHUNK0, "edge.csv": CHUNK0, "new.csv": CHUNK1},
+        {"old.csv": t - 60, "edge.csv": t, "new.csv": t + 60},
+    )
+    batch = {r.file.rsplit("/", 1)[1] for r in read_text_lines(spark, land, since=cut).collect()}
+    assert batch == {"new.csv"}
+    query = J.start_per_batch_key_counts(stream_text_lines(spark, land, since=cut), out, ckpt, emit=lambda b, lines: None)
+    await_stream(query, 300)
+    assert _counts(read_batches(spark, out).groupBy("key").agg(F.sum("cnt").alias("cnt"))) == {"red": 1, "green": 1}
+
+
+def test_single_file_sink_in_parquet(spark, scratch):
+    from dualmode.sources.sinks import count_data_files, write_single_file
+
+    df = spark.range(1000).selectExpr("CAST(id % 7 AS STRING) AS key", "id AS cnt").repartition(5)
+    out = os.path.join(scratch, "p")
+    write_single_file(df, out, "parquet")
+    assert count_data_files(spark, out) == 1
+    assert spark.read.parquet(out).count() == 1000
