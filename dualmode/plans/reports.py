@@ -623,12 +623,13 @@ FROM readings GROUP BY sender
 def readings_to_text_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write readings as ``ts,key,val`` text files, one folder per arrival day; read back.
 
-    Lines of one day are spread over part files by reading id, each file
-    written whole by Spark's commit protocol.
+    Lines of one day are spread over part files by reading id (so a busy
+    day is many tasks, not one), each file in arrival order and written
+    whole by Spark's commit protocol.
     """
     out = out_dir or new_work_path(spark, "readings-text")
     lines = R.as_text_lines(readings(spark, tables_dir))
-    write_chunks(lines, out, "day", group_cols=[], order_cols=["arrived_at", "reading_id"])
+    write_chunks(lines, out, "day", order_cols=["arrived_at", "reading_id"], spread_cols=["reading_id"])
     back = read_text_lines(spark, out, recursive=False)
     return back.select(F.col("day").cast("date").alias("day"), "line")
 
