@@ -239,3 +239,16 @@ def test_single_file_sink_in_parquet(spark, scratch):
     write_single_file(df, out, "parquet")
     assert count_data_files(spark, out) == 1
     assert spark.read.parquet(out).count() == 1000
+
+
+def test_command_line_job(spark, scratch, capsys):
+    from dualmode.plans.jobs import main
+
+    land = os.path.join(scratch, "in")
+    _land(land, [CHUNK0, CHUNK1 + "broken\n"])
+    assert main([land, os.path.join(scratch, "strict")]) == 2
+    assert not os.path.exists(os.path.join(scratch, "strict"))
+    out = os.path.join(scratch, "lenient")
+    assert main([land, out, "--lenient", "--threshold", "60", "--quarantine-dir", os.path.join(scratch, "q")]) == 0
+    assert _counts(read_tuple_text(spark, out)) == {"blue": 2, "red": 1, "green": 1}
+    assert "wrote" in capsys.readouterr().out
