@@ -60,7 +60,8 @@ def _passing_typed(spark: SparkSession, d: str) -> DataFrame:
     return C.filter_threshold(_typed(spark, d), T)
 
 
-#: DuckDB: every line of feed_lines classified by the record grammar.
+#: DuckDB: every line of feed_lines classified by the record grammar. Event
+#: times are naive UTC timestamps, as are all timestamps these statements return.
 PARSED_LINES_SQL = r"""
 WITH split AS (
   SELECT line_id, file_id, line_no, line, string_split(line, ',') AS f FROM feed_lines),
@@ -80,8 +81,8 @@ valid AS (
   SELECT *, f[1] AS ts_text,
          CASE WHEN regexp_full_match(trim(regexp_replace(f[1], '^' || chr(65279), '')),
                                      '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-              THEN timezone('UTC', try_strptime(trim(regexp_replace(f[1], '^' || chr(65279), '')),
-                                                 '%Y-%m-%d %H:%M:%S')) END AS ts
+              THEN try_strptime(trim(regexp_replace(f[1], '^' || chr(65279), '')), '%Y-%m-%d %H:%M:%S')
+         END AS ts
   FROM lines WHERE reason IS NULL),
 passing AS (SELECT * FROM valid WHERE val > 50)
 """
@@ -414,7 +415,7 @@ def daily_key_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DAILY_KEY_RANK_SQL = PARSED_LINES_SQL + """,
-d AS (SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, key, count(*) AS cnt FROM passing
+d AS (SELECT CAST(ts AS DATE) AS day, key, count(*) AS cnt FROM passing
       WHERE ts IS NOT NULL GROUP BY ALL)
 SELECT day, key, cnt, CAST(rank AS INTEGER) AS rank FROM (
   SELECT *, rank() OVER (PARTITION BY day ORDER BY cnt DESC) AS rank FROM d) WHERE rank <= 3
@@ -427,7 +428,7 @@ def day_over_day_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DAY_OVER_DAY_CHANGE_SQL = PARSED_LINES_SQL + """,
-d AS (SELECT key, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS cnt FROM passing
+d AS (SELECT key, CAST(ts AS DATE) AS day, count(*) AS cnt FROM passing
       WHERE ts IS NOT NULL GROUP BY ALL)
 SELECT a.key, a.day, a.cnt, coalesce(b.cnt, 0) AS prev_cnt, a.cnt - coalesce(b.cnt, 0) AS delta
 FROM d a LEFT JOIN d b ON a.key = b.key AND b.day = a.day - 1
@@ -475,7 +476,7 @@ def key_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 KEY_FIRST_LAST_SEEN_SQL = PARSED_LINES_SQL + """
-SELECT v.key, min(v.ts) AS first_ts, max(v.ts) AS last_ts, min(f.arrived_at) AS first_arrived_at
+SELECT v.key, min(v.ts) AS first_ts, max(v.ts) AS last_ts, timezone('UTC', min(f.arrived_at)) AS first_arrived_at
 FROM valid v JOIN feed_files f USING (file_id) GROUP BY v.key
 """
 
@@ -510,7 +511,7 @@ def file_ingest_ledger(spark: SparkSession, tables_dir: str, ledger_root: str |
 FILE_INGEST_LEDGER_SQL = PARSED_LINES_SQL + """,
 pf AS (SELECT file_id, count(*) AS n_lines, count(*) FILTER (WHERE reason IS NULL) AS n_valid,
               count(*) FILTER (WHERE reason IS NULL AND val > 50) AS n_pass FROM lines GROUP BY file_id)
-SELECT f.file_id, f.arrived_at, coalesce(n_lines, 0) AS n_lines, coalesce(n_valid, 0) AS n_valid,
+SELECT f.file_id, timezone('UTC', f.arrived_at) AS arrived_at, coalesce(n_lines, 0) AS n_lines, coalesce(n_valid, 0) AS n_valid,
        coalesce(n_lines, 0) - coalesce(n_valid, 0) AS n_invalid, coalesce(n_pass, 0) AS n_pass
 FROM feed_files f LEFT JOIN pf USING (file_id)
 """
@@ -572,7 +573,7 @@ LATE_LINE_REPORT_SQL = PARSED_LINES_SQL + """
 SELECT v.file_id, count(*) AS n_late,
        max(CAST(floor((epoch_us(f.arrived_at) - epoch_us(v.ts)) / 1000000) AS BIGINT)) AS max_delay_s
 FROM valid v JOIN feed_files f USING (file_id)
-WHERE v.ts IS NOT NULL AND v.ts < f.arrived_at - INTERVAL 1 HOUR GROUP BY v.file_id
+WHERE v.ts IS NOT NULL AND v.ts < timezone('UTC', f.arrived_at) - INTERVAL 1 HOUR GROUP BY v.file_id
 """
 
 
