@@ -59,3 +59,30 @@ def test_daily_top_keys_keep_ties(spark):
     rows = [(k, D + dt.timedelta(minutes=i), 60) for k, n in (("A", 3), ("B", 2), ("C", 2), ("D", 2), ("E", 1)) for i in range(n)]
     got = {(r.key, r.rank) for r in TS.daily_top_keys(_recs(spark, rows), 3).collect()}
     assert got == {("A", 1), ("B", 2), ("C", 2), ("D", 2)}
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from dualmode.plans import reports as R
+
+    tables = f"{data_dir}/sf0.01"
+
+    def snap(name):
+        df = getattr(R, name)(spark, tables)
+        cols = [
+            F.unix_micros(f.name).alias(f.name) if f.dataType.simpleString() == "timestamp" else F.col(f.name).cast("string")
+            for f in df.schema.fields
+        ]
+        return sorted(tuple(r) for r in df.select(*cols).collect())
+
+    names = ["parse_lines_typed", "daily_key_rank", "key_activity_sessions", "readings_to_text_lines", "daily_arrival_counts"]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = {n: snap(n) for n in names}
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = {n: snap(n) for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == shifted
