@@ -252,3 +252,12 @@ def test_command_line_job(spark, scratch, capsys):
     assert main([land, out, "--lenient", "--threshold", "60", "--quarantine-dir", os.path.join(scratch, "q")]) == 0
     assert _counts(read_tuple_text(spark, out)) == {"blue": 2, "red": 1, "green": 1}
     assert "wrote" in capsys.readouterr().out
+
+
+def test_empty_landing_folder(spark, scratch):
+    land, out, ckpt = (os.path.join(scratch, n) for n in ("in", "out", "ckpt"))
+    write_files(land, {"2030/01/01/empty.csv": ""})
+    assert batch_key_counts(spark, land, out).count() == 0
+    data = [f for f in os.listdir(out) if not f.startswith((".", "_"))]
+    assert len(data) == 1
+    assert _stream_counts(spark, land, os.path.join(scratch, "s"), ckpt).count() == 0
