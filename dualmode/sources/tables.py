@@ -17,12 +17,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per landed file: ``file_id, path, arrived_at, sender``."""
     return read_table(spark, tables_dir, "feed_files")
 
 
 def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per text line of a landed file: ``line_id, file_id, line_no, line``."""
     return read_table(spark, tables_dir, "feed_lines")
 
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per delivery of a typed record: ``reading_id, ts, key, val, sender, arrived_at``."""
     return read_table(spark, tables_dir, "readings")

@@ -68,6 +68,7 @@ def await_stream(query: StreamingQuery, timeout_s: float | None = None) -> None:
 
 
 def batch_dir(out_dir: str, batch_id: int) -> str:
+    """The folder that holds one micro-batch's output."""
     return f"{out_dir.rstrip('/')}/batch_id={batch_id}"
 
 
