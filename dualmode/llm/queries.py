@@ -6,12 +6,20 @@ tables, applies one operator to a whole table and returns its rows.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dualmode.llm import langid, simhash, suffixes
+from dualmode.llm import bpe, langid, lengths, mixing, simhash, suffixes
 from dualmode.llm.text import held_out, id_fold
 from dualmode.sources.tables import read_table
+from dualmode.work import checkpoint_root
+
+
+def vocabulary_path(folder: str | None = None) -> str:
+    """The multilingual rank file in a tokenizer folder, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
 def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,3 +43,30 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256``: strings of 100 bytes that occur earlier are cut."""
     return suffixes.removal_report(read_table(spark, tables_dir, "documents"), length=100)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``doc_id, size, source_size, target, taken``: words that the mix takes of every document."""
+    documents = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "source", mixing.word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_key")
+    )
+    drawn = mixing.draw_mix(documents, "size", identity=("doc_id", "text_key"))
+    taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, copy: total + copy["words"])
+    return drawn.select("row.doc_id", "row.size", "source_size", "target", taken.alias("taken"))
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256``: every text encoded, and its ids decoded again."""
+    digest = bpe.round_trip_digest(spark, vocabulary_path(tokenizer_dir))
+    parts = F.split("digest", ",")
+    return read_table(spark, tables_dir, "documents").select("doc_id", digest(F.col("text")).alias("digest")).select(
+        "doc_id", parts[0].cast("long").alias("n_tokens"), parts[1].alias("ids_sha256"), parts[2].alias("decoded_sha256")
+    )
+
+
+def token_totals_by_context_limit(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents that fit and tokens that remain for every context limit; see ``lengths.context_totals``."""
+    checkpoint_root(spark)
+    count = bpe.token_count(spark, vocabulary_path(tokenizer_dir))
+    counted = read_table(spark, tables_dir, "documents").select(count(F.col("text")).alias("n_tokens"))
+    return lengths.context_totals(lengths.length_histogram(counted, "n_tokens").checkpoint())
