@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dualmode.llm.text import blocks, utf8_bytes
 
@@ -185,7 +186,7 @@ def _piece_batch(*columns: np.ndarray | pa.Array | None) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, [c.split()[0] for c in PIECES.split(", ")])
 
 
-def _open_pieces(length: int) -> Callable[[Batches], Batches]:
+def _open_pieces(length: int, doc_id: str) -> Callable[[Batches], Batches]:
     """Byte runs that a document's recurring anchors settle, and the pieces of text left to compare.
 
     Settled are windows seen further left in the document and regions that a
@@ -195,7 +196,8 @@ def _open_pieces(length: int) -> Callable[[Batches], Batches]:
     def pieces(batches: Batches) -> Batches:
         for batch in batches:
             data, offsets = utf8_bytes(batch["text"])
-            ids, doc_keys = (batch[c].to_numpy(zero_copy_only=False) for c in ("id", "doc_key"))
+            ids = batch["row"].field(doc_id).cast(pa.int64()).fill_null(LAST_ID).to_numpy(zero_copy_only=False)
+            doc_keys = batch["doc_key"].to_numpy(zero_copy_only=False)
             marks = batch["marks"]
             marked = np.repeat(np.arange(len(ids)), np.diff(marks.offsets.to_numpy()))
             anchor, first_id, crowd = (marks.flatten().field(c).to_numpy(zero_copy_only=False) for c in ("anchor", "first_id", "crowd"))
@@ -299,21 +301,20 @@ def _compare_pieces(length: int) -> Callable[[Batches], Batches]:
 
 
 def repeated_spans(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
-    """``documents`` as ``row, doc_key, text, spans``; spans are (start, stop) of repeated bytes, or null.
+    """``doc_key, row, text, spans`` for each document; spans are (start, stop) of repeated bytes, or null.
 
-    ``row`` holds the given columns, whatever their names. A null id counts
-    as the largest. Rows that share an id do not remove text from each other.
+    ``row`` holds the other columns, whatever their names. A null id counts as
+    the largest. Rows that share an id do not remove text from each other.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM} bytes")
-    content = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    rows = documents.select(
-        F.struct("*").alias("row"),
-        F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID)).alias("id"),
-        content.alias("text"),
-        F.xxhash64(F.col(doc_id), content).alias("doc_key"),
+    body = F.col(text).cast("string")
+    key = F.xxhash64(F.col(doc_id), F.coalesce(body, F.lit(""))).alias("doc_key")
+    # Two joins below need the texts by document. They take the same columns, so Spark shuffles the texts once.
+    rows = documents.select(key, F.struct(*(c for c in documents.columns if c != text)).alias("row"), body.alias("text"))
+    long_enough = documents.select(key, F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID)).alias("id"), body.alias("text")).where(
+        F.octet_length("text") >= length
     )
-    long_enough = rows.where(F.octet_length("text") >= length)
     recurring = (
         long_enough.select("text", "id")
         .mapInArrow(_anchor_rows(length), "anchor long, digest long, id long")
@@ -331,24 +332,27 @@ def repeated_spans(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     )
     spans = (
         rows.join(marks, "doc_key")
-        .select("text", "id", "doc_key", "marks")
-        .mapInArrow(_open_pieces(length), PIECES)
+        .mapInArrow(_open_pieces(length, doc_id), PIECES)
         .repartition("route")
         .sortWithinPartitions("id")
         .mapInArrow(_compare_pieces(length), "doc_key long, start long, stop long")
         .groupBy("doc_key")
         .agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     )
-    return rows.join(spans, "doc_key", "left").select("row", "text", "spans")
+    return rows.join(spans, "doc_key", "left")
 
 
-def _keep_mask(size: int, spans) -> np.ndarray:
-    """Which bytes stay, given the repeated spans (or None)."""
-    change = np.zeros(size + 1, np.int64)
-    for span in spans if spans is not None else ():
-        change[span["start"]] += 1
-        change[span["stop"]] -= 1
-    return np.cumsum(change[:-1]) == 0
+def _kept(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each row the bytes of its text, and which of them stay."""
+    data, offsets = utf8_bytes(batch["text"])
+    ends, spans = batch["spans"].offsets.to_numpy(), batch["spans"].values
+    start, stop = (spans.field(c).to_numpy(zero_copy_only=False) for c in ("start", "stop"))
+    for k in range(len(batch)):
+        part = slice(ends[k], ends[k + 1])
+        change = np.zeros(offsets[k + 1] - offsets[k] + 1, np.int64)
+        np.add.at(change, start[part], 1)
+        np.add.at(change, stop[part], -1)
+        yield data[offsets[k] : offsets[k + 1]], np.cumsum(change[:-1]) == 0
 
 
 def removal_report(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
@@ -358,21 +362,19 @@ def removal_report(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     is of the remaining bytes together.
     """
 
-    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    def report(texts, spans):
-        import pandas as pd
-
-        rows = []
-        for t, s in zip(texts, spans):
-            data = t.encode()
-            keep = _keep_mask(len(data), s)
-            edges = np.count_nonzero(np.diff(keep, prepend=True) & ~keep) if len(data) else 0
-            kept = np.frombuffer(data, np.uint8)[keep].tobytes()
-            rows.append((len(data), len(data) - len(kept), int(edges), hashlib.sha256(kept).hexdigest()))
-        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
-
+    def report(batches: Batches) -> Batches:
+        for batch in batches:
+            rows = []
+            for data, keep in _kept(batch):
+                runs = np.count_nonzero(np.diff(keep, prepend=True) & ~keep) if len(data) else 0
+                rows.append((len(data), int(len(data) - keep.sum()), int(runs), hashlib.sha256(data[keep].tobytes()).hexdigest()))
+            yield pa.RecordBatch.from_arrays(
+                [batch["row"].field(doc_id), *(pa.array(c) for c in zip(*rows))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+            )
+
+    kind = documents.schema[doc_id].dataType.simpleString()
     found = repeated_spans(documents.select(doc_id, text), doc_id, text, length)
-    return found.select(F.col(f"row.{doc_id}").alias("doc_id"), report("text", "spans").alias("r")).select("doc_id", "r.*")
+    return found.mapInArrow(report, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
@@ -381,25 +383,18 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     A text of which nothing remains becomes empty; its row stays, as do null texts.
     """
 
-    @F.pandas_udf("string")
-    def cut(texts, spans):
-        import pandas as pd
-
-        out = []
-        for t, s in zip(texts, spans):
-            if s is not None:
-                data = np.frombuffer(t.encode(), np.uint8)
-                keep = _keep_mask(len(data), s)
-                char = np.cumsum((data & 0xC0) != 0x80) - 1
-                broken = np.zeros(char[-1] + 1, bool)
-                broken[char[~keep]] = True
-                t = data[~broken[char]].tobytes().decode()
-            out.append(t)
-        return pd.Series(out)
+    def cut(batches: Batches) -> Batches:
+        for batch in batches:
+            texts = []
+            for (data, keep), known in zip(_kept(batch), batch["text"].is_valid().to_pylist()):
+                if not keep.all():
+                    char = np.cumsum((data & 0xC0) != 0x80) - 1
+                    broken = np.zeros(char[-1] + 1, bool)
+                    broken[char[~keep]] = True
+                    data = data[~broken[char]]
+                texts.append(data.tobytes().decode() if known else None)
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string())], ["row", "text"])
 
     found = repeated_spans(documents, doc_id, text, length)
-    columns = [
-        F.when(F.col("row")[c].isNotNull(), cut("text", "spans")).alias(c) if c == text else F.col("row")[c].alias(c)
-        for c in documents.columns
-    ]
-    return found.select(columns)
+    shape = StructType([found.schema["row"], found.schema["text"]])
+    return found.mapInArrow(cut, shape).select([F.col("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in documents.columns])
