@@ -214,34 +214,29 @@ def _open_pieces(length: int, doc_id: str) -> Callable[[Batches], Batches]:
                     hit = np.flatnonzero(mark_key[mark] == wanted)
                     text, mark, count, start = text[hit], mark[hit], count[hit], r.first[hit]
                     at = np.arange(count.sum()) + np.repeat(start - np.append(0, np.cumsum(count)[:-1]), count)
-                    windows.append((np.repeat(text, count), base + r.at[at], r.key[at]))
                     whole = crowd[mark] < 0
-                    size, route, begin = count, r.anchor[hit], base + r.at[start]
+                    old = whole & (first_id[mark] < ids[text])
+                    windows.append((np.repeat(text, count), base + r.at[at], r.key[at], np.repeat(old, count)))
+                    route, begin = r.anchor[hit], base + r.at[start]
                     few = ~whole & (crowd[mark] < CROWD)
                     many = np.repeat(~whole & ~few, count)
-                    for rows in (
-                        (route[few], text[few], begin[few], size[few]),
+                    for to, of, b, n in (
+                        (route[few], text[few], begin[few], count[few]),
                         (r.key[at][many], np.repeat(text, count)[many], (base + r.at[at])[many], np.ones(many.sum(), np.int64)),
                     ):
-                        to, of, b, n = rows
                         yield _piece_batch(
                             to.view(np.int64), ids[of], doc_keys[of], b - offsets[of], b - offsets[of], _slices(data, b, n + length - 1)
                         )
-                    old = whole & (first_id[mark] < ids[text])
-                    yield _spans(text[old], begin[old] - offsets[text[old]], begin[old] - offsets[text[old]] + size[old] + length - 1, ids, doc_keys)
-                text, at, key = (np.concatenate(c) for c in zip(*windows))
-                key = key + text.astype(np.uint64) * _B
+                text, at, key, old = (np.concatenate(c) for c in zip(*windows))
                 again = np.ones(len(key), bool)
-                again[np.unique(key, return_index=True)[1]] = False
-                yield _spans(*_cover(text[again], at[again] - offsets[text[again]], length), ids, doc_keys)
+                again[np.unique(key + text.astype(np.uint64) * _B, return_index=True)[1]] = False
+                again |= old
+                of, start, stop = _cover(text[again], at[again] - offsets[text[again]], length)
+                yield _piece_batch(doc_keys[of], ids[of], doc_keys[of], start, stop, None)
 
     return pieces
 
 
-def _spans(text: np.ndarray, start: np.ndarray, stop: np.ndarray, ids: np.ndarray, doc_keys: np.ndarray) -> pa.RecordBatch:
-    return _piece_batch(doc_keys[text], ids[text], doc_keys[text], start, stop, None)
-
-
 class SuffixFamily:
     """Sorted suffix arrays of growing size, each with the smallest document id of every suffix."""
 
