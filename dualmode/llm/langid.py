@@ -18,12 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dualmode.llm.text import blocks
+from dualmode.llm.text import char_grams
 
 UNDETERMINED = "und"
 ORDERS = (1, 2, 3)
 SLOTS = 1 << 15
-BLOCK_CHARS = 1 << 17
 LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -37,30 +36,9 @@ class LanguageModel:
 
 
 def _gram_slots(texts: list[str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Hash slots of all character n-grams, for blocks of texts.
-
-    Yields the range of texts, the slots, and each slot's text within the
-    range. Texts are lower-cased and padded with one blank on both sides.
-    """
-    texts = [f" {t.lower()} " if t else "" for t in texts]
-    offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
-    for i, j in blocks(offsets, BLOCK_CHARS):
-        codes = np.frombuffer("".join(texts[i:j]).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-        owner = np.repeat(np.arange(j - i), np.diff(offsets[i : j + 1]))
-        slots, owners = [], []
-        for n in ORDERS:
-            m = len(codes) - n + 1
-            if m <= 0:
-                continue
-            h = np.full(m, n, np.uint64)
-            for k in range(n):
-                h = (h ^ codes[k : k + m]) * np.uint64(0x9E3779B97F4A7C15)
-                h ^= h >> np.uint64(32)
-            inside = owner[:m] == owner[n - 1 :]
-            slots.append((h % np.uint64(SLOTS)).astype(np.int64)[inside])
-            owners.append(owner[:m][inside])
-        if slots:
-            yield i, j, np.concatenate(slots), np.concatenate(owners)
+    """The slots of all n-grams of a range of texts, and each one's text within the range."""
+    for i, j, slot, owner in char_grams(texts, ORDERS, SLOTS):
+        yield i, j, np.concatenate(list(slot.values())), np.concatenate(list(owner.values()))
 
 
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dualmode.llm import bpe, langid, lengths, mixing, simhash, suffixes
+from dualmode.llm import bpe, langid, lengths, mixing, perplexity, simhash, suffixes, toxicity
 from dualmode.llm.text import held_out, id_fold
 from dualmode.sources.tables import read_table
 from dualmode.work import checkpoint_root
@@ -70,3 +70,32 @@ def token_totals_by_context_limit(spark: SparkSession, tables_dir: str, tokenize
     count = bpe.token_count(spark, vocabulary_path(tokenizer_dir))
     counted = read_table(spark, tables_dir, "documents").select(count(F.col("text")).alias("n_tokens"))
     return lengths.context_totals(lengths.length_histogram(counted, "n_tokens").checkpoint())
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str, sample_rows: int = 6000) -> DataFrame:
+    """``doc_id, held_out, score, predicted`` per document; a fifth of the ids is held out of training.
+
+    The character model counts all documents. Markers of toxicity come from
+    at most ``sample_rows`` labelled documents of each class.
+    """
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where((id_fold("doc_id", 5) != 0) & F.col("toxic").isNotNull())
+    counts = toxicity.train_character_model(documents)
+    labelled = labels.select("doc_id", "toxic").withColumn("order", F.xxhash64("doc_id"))
+    chosen = labelled.where("toxic = 1").orderBy("order", "doc_id").limit(sample_rows).unionByName(
+        labelled.where("toxic = 0").orderBy("order", "doc_id").limit(sample_rows)
+    )
+    markers = toxicity.train_markers(documents.join(chosen, "doc_id").select("text", "toxic"), counts)
+    return toxicity.with_toxicity(documents, counts, markers).select(
+        "doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def fluency_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``doc_id, lang, perplexity, threshold, kept``: trusted are documents labelled as of good quality."""
+    checkpoint_root(spark)
+    good = read_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
+    model = perplexity.train_model(documents.join(good, "doc_id", "left_semi"))
+    scored = perplexity.with_perplexity(documents, model).drop("text").join(good, "doc_id", "left").checkpoint()
+    return perplexity.keep_fluent(scored.withColumn("trusted", F.coalesce("trusted", F.lit(False))), "trusted").drop("trusted")

@@ -42,3 +42,36 @@ def blocks(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + size, side="right")) - 1)
         yield i, j
         i = j
+
+
+def char_grams(texts: list[str], orders: tuple[int, ...], slots: int, block: int = 1 << 17) -> Iterator[tuple[int, int, dict[int, np.ndarray], dict[int, np.ndarray]]]:
+    """Hash slots of the character n-grams of lower-cased texts, block by block.
+
+    Yields the range of texts, and by order the slot of each n-gram and its
+    text within the range. Texts get a blank on both sides; empty ones have
+    no n-grams.
+    """
+    texts = [f" {t.lower()} " if t else "" for t in texts]
+    offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+    for i, j in blocks(offsets, block):
+        codes = np.frombuffer("".join(texts[i:j]).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+        owner = np.repeat(np.arange(j - i), np.diff(offsets[i : j + 1]))
+        slot, of = {}, {}
+        for n in orders:
+            m = max(len(codes) - n + 1, 0)
+            h = np.full(m, n, np.uint64)
+            for k in range(n):
+                h = (h ^ codes[k : k + m]) * np.uint64(0x9E3779B97F4A7C15)
+                h ^= h >> np.uint64(32)
+            inside = owner[:m] == owner[n - 1 :] if m else np.zeros(0, bool)
+            slot[n], of[n] = (h % np.uint64(slots)).astype(np.int64)[inside], owner[:m][inside]
+        yield i, j, slot, of
+
+
+def gram_slot(gram: str, slots: int) -> int:
+    """The slot of one n-gram, as ``char_grams`` gives it."""
+    h = len(gram)
+    for c in gram:
+        h = ((h ^ ord(c)) * 0x9E3779B97F4A7C15) & 0xFFFFFFFFFFFFFFFF
+        h ^= h >> 32
+    return h % slots
