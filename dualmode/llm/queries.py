@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dualmode.llm import bpe, langid, lengths, mixing, perplexity, simhash, suffixes, toxicity
+from dualmode.llm import bpe, langid, lengths, lines, mixing, perplexity, simhash, suffixes, toxicity
 from dualmode.llm.text import held_out, id_fold
 from dualmode.sources.tables import read_table
 from dualmode.work import checkpoint_root
@@ -99,3 +99,17 @@ def fluency_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = perplexity.train_model(documents.join(good, "doc_id", "left_semi"))
     scored = perplexity.with_perplexity(documents, model).drop("text").join(good, "doc_id", "left").checkpoint()
     return perplexity.keep_fluent(scored.withColumn("trusted", F.coalesce("trusted", F.lit(False))), "trusted").drop("trusted")
+
+
+def content_quality(spark: SparkSession, tables_dir: str, sample_rows: int = 2000) -> DataFrame:
+    """``doc_id``, word and line counts, ``base_failed`` and ``kept`` for every document.
+
+    The random field learns from at most ``sample_rows`` labelled documents of each quality.
+    """
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labelled = read_table(spark, tables_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"), F.xxhash64("doc_id").alias("order"))
+    chosen = labelled.where("good").orderBy("order", "doc_id").limit(sample_rows).unionByName(
+        labelled.where("NOT good").orderBy("order", "doc_id").limit(sample_rows)
+    )
+    field = lines.train_field(documents.join(chosen, "doc_id").select("text", "good"))
+    return lines.with_quality(documents, field).select("doc_id", "quality.*")
