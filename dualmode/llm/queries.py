@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dualmode.llm import bpe, langid, lengths, lines, mixing, perplexity, simhash, suffixes, toxicity
+from dualmode.llm import bpe, langid, lengths, lines, mixing, perplexity, simhash, suffixes, toxicity, vectors
 from dualmode.llm.text import held_out, id_fold
 from dualmode.sources.tables import read_table
 from dualmode.work import checkpoint_root
@@ -113,3 +113,8 @@ def content_quality(spark: SparkSession, tables_dir: str, sample_rows: int = 200
     )
     field = lines.train_field(documents.join(chosen, "doc_id").select("text", "good"))
     return lines.with_quality(documents, field).select("doc_id", "quality.*")
+
+
+def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``vec_id, n_links, component_id, kept``: vectors linked by a cosine of at least 0.9."""
+    return vectors.near_vectors(read_table(spark, tables_dir, "embeddings"), least=0.9)
