@@ -28,20 +28,20 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``size, gram, context, suffix, n``: how often each n-gram occurs, with the slots of its two parts."""
     orders = tuple(range(1, ORDER + 1))
     for batch in batches:
-        parts: dict[int, list[np.ndarray]] = {n: [] for n in orders}
-        for _, _, slot, owner in char_grams(batch["text"].to_pylist(), orders, SLOTS, 1 << 20):
+        seen: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {n: [] for n in orders}
+        for _, _, slot, owner in char_grams(batch["text"].to_pylist(), orders, SLOTS):
             for n in orders:
-                if n == 1:
-                    parts[n].append(np.stack([slot[1], slot[1] * 0, slot[1] * 0]))
-                    continue
-                # Shorter n-grams are more per text; their slots align by skipping each text's last ones.
-                inner = np.append(owner[n - 1][1:] == owner[n - 1][:-1], False)
-                parts[n].append(np.stack([slot[n], slot[n - 1][inner], slot[n - 1][np.flatnonzero(inner) + 1]]))
+                key = slot[n] << 40
+                if n > 1:
+                    # Shorter n-grams are more per text; their slots align by skipping each text's last ones.
+                    inner = np.append(owner[n - 1][1:] == owner[n - 1][:-1], False)
+                    key |= (slot[n - 1][inner] << 20) | slot[n - 1][np.flatnonzero(inner) + 1]
+                seen[n].append(np.unique(key, return_counts=True))
         for n in orders:
-            if parts[n]:
-                grams = np.concatenate(parts[n], axis=1)
-                key = (grams[0] << 40) | (grams[1] << 20) | grams[2]
-                key, count = np.unique(key, return_counts=True)
+            if seen[n]:
+                keys, counts = (np.concatenate(c) for c in zip(*seen[n]))
+                key, place = np.unique(keys, return_inverse=True)
+                count = np.bincount(place, counts, minlength=len(key)).astype(np.int64)
                 columns = [np.full(len(key), n), key >> 40, key >> 20 & SLOTS - 1, key & SLOTS - 1, count]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["size", "gram", "context", "suffix", "n"])
 
