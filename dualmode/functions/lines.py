@@ -18,10 +18,10 @@ FIELD_SEPARATOR = ","
 DEFAULT_THRESHOLD = 50
 
 #: Value grammar after stripping spaces and tabs: optional sign, ASCII digits.
-VALUE_PATTERN = r"^[+-]?[0-9]+$"
+VALUE_PATTERN = r"^[+-]?[0-9]+\z"
 
 #: Event-time grammar: exactly ``yyyy-MM-dd HH:mm:ss`` with ASCII digits.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 #: Reasons a line is rejected, in the order they are tested.
 REASON_EMPTY = "empty"

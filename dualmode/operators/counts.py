@@ -10,7 +10,7 @@ of keys, not the number of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dualmode.functions.keys import normalize_keys
@@ -28,9 +28,14 @@ def key_value_pairs(records: DataFrame, threshold: int = DEFAULT_THRESHOLD, id_c
     return filter_threshold(records, threshold).select(*ids, "key", F.lit(1).cast("bigint").alias("n"))
 
 
+def exact_sum(value: str) -> Column:
+    """Sum of a bigint column as bigint; only the total has to fit, not the sums on the way."""
+    return F.sum(F.col(value).cast("decimal(20,0)")).cast("bigint")
+
+
 def sum_by_key(records: DataFrame, value: str = "val") -> DataFrame:
     """Exact sum of ``value`` per key: ``key, total``."""
-    return records.groupBy("key").agg(F.sum(value).cast("bigint").alias("total"))
+    return records.groupBy("key").agg(exact_sum(value).alias("total"))
 
 
 def filtered_count_by_key(records: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
@@ -46,7 +51,7 @@ def key_value_stats(records: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("n"),
             F.min("val").alias("min_val"),
             F.max("val").alias("max_val"),
-            F.sum("val").cast("bigint").alias("sum_val"),
+            exact_sum("val").alias("sum_val"),
         )
         .withColumn("mean_val", F.col("sum_val").cast("double") / F.col("n"))
     )

@@ -6,14 +6,10 @@ lets them run in one pass over data far larger than any executor.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dualmode.functions.lines import DEFAULT_THRESHOLD
-from dualmode.work import checkpoint_root
 
 #: Log2 of the HyperLogLog sketch size: 2^14 buckets, about 0.8% relative standard error.
 DEFAULT_LG_K = 14
@@ -26,7 +22,10 @@ def distinct_estimate(col: F.Column | str, lg_k: int = DEFAULT_LG_K) -> F.Column
     set is small, so small counts come out exact, and switches to a fixed
     ``2^lg_k``-bucket sketch as it grows: memory per group stays bounded.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+    col = F.col(col) if isinstance(col, str) else col
+    # The sketch skips empty strings, so it gets hashes.
+    hashed = F.when(col.isNotNull(), F.xxhash64(col))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, lg_k)).cast("double")
 
 
 def approx_distinct_keys(records: DataFrame, threshold: int = DEFAULT_THRESHOLD, lg_k: int = DEFAULT_LG_K) -> DataFrame:
@@ -38,68 +37,27 @@ def approx_distinct_keys(records: DataFrame, threshold: int = DEFAULT_THRESHOLD,
     )
 
 
-def _misra_gries(k: int):
-    """Per-partition Misra-Gries summary with at most ``k`` counters.
-
-    Each Arrow batch is counted with pandas, merged into the counters, and
-    whenever more than ``k`` remain the (k+1)-th largest is subtracted from
-    all of them; a key's count is then underestimated by at most
-    ``rows / (k + 1)``. The partition's row total is emitted as one extra row.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, int] = {}
-        total = 0
-        for pdf in batches:
-            vc = pdf["key"].value_counts(dropna=False)
-            total += int(vc.sum())
-            for key, c in vc.items():
-                counters[key] = counters.get(key, 0) + int(c)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {a: c - cut for a, c in counters.items() if c > cut}
-        out = pd.DataFrame(
-            {
-                "key": list(counters.keys()) + [None],
-                "c": list(counters.values()) + [total],
-                "is_total": [False] * len(counters) + [True],
-            }
-        )
-        yield out
-
-    return run
-
-
 def heavy_hitter_keys(
     records: DataFrame,
     threshold: int = DEFAULT_THRESHOLD,
     share: float = 0.01,
     counters: int = 2000,
 ) -> DataFrame:
-    """Keys holding at least ``share`` of all passing records, with estimated counts.
-
-    One pass builds a Misra-Gries summary per partition; the summaries are
-    merged by key (a shuffle of at most ``counters`` rows per partition) and
-    trimmed once more to ``counters`` entries. Estimates are below the true
-    count by at most ``P / (counters + 1)`` for ``P`` passing records, so with
-    the default every key with at least ``share * P`` is reported, no key
-    below ``(share - 0.001) * P`` is, and every estimate is within ``P / 2000``.
+    """Keys holding at least ``share`` of all passing records, with estimated counts: ``key, est_cnt``.
+
+    One pass keeps a mergeable sketch of frequent keys. It tracks five times
+    ``counters`` keys, which holds its error below ``P / counters`` for ``P``
+    passing records.
     """
-    passing = records.where(F.col("val") > F.lit(threshold)).select("key")
-    summaries = passing.mapInPandas(_misra_gries(counters), "key string, c long, is_total boolean")
-    checkpoint_root(records.sparkSession)
-    # The merged summary is small (at most `counters` rows per partition);
-    # a reliable checkpoint keeps the single pass over the data from being
-    # repeated by the two reads below.
-    merged = summaries.groupBy("is_total", "key").agg(F.sum("c").alias("c")).checkpoint(eager=True)
-    total = int(merged.where("is_total").agg(F.sum("c")).first()[0] or 0)
-    top = merged.where(~F.col("is_total")).orderBy(F.col("c").desc()).limit(counters + 1).collect()
-    cut = top[counters].c if len(top) > counters else 0
-    floor = max(share * total - total / (counters + 1), 0.0)
-    est = merged.where(~F.col("is_total")).select(
-        "key", (F.col("c") - F.lit(cut)).cast("double").alias("est_cnt")
+    most = int(2 / share)
+    top = F.expr(f"approx_top_k(key, {most}, {max(5 * counters, most)})")
+    found = records.where(F.col("val") > F.lit(threshold)).agg(F.count("*").alias("total"), top.alias("top"))
+    return (
+        found.select("total", F.explode("top").alias("t"))
+        .select(F.col("t.item").alias("key"), F.col("t.count").cast("double").alias("est_cnt"), "total")
+        .where(F.col("est_cnt") >= F.lit(share) * F.col("total"))
+        .drop("total")
     )
-    return est.where((F.col("est_cnt") > 0) & (F.col("est_cnt") >= F.lit(floor)))
 
 
 def sampled_pass_counts(

@@ -56,14 +56,15 @@ def daily_top_keys(records: DataFrame, k: int = 3) -> DataFrame:
 def day_over_day(records: DataFrame) -> DataFrame:
     """Per key and day: ``cnt``, ``prev_cnt`` of the calendar day before (0 if none), ``delta``.
 
-    The previous day is found with an equi-join on ``(key, day - 1)``, which
-    partitions by key and day rather than ordering a key's whole history.
+    The previous day is the key's row before, when that is one day older. A
+    key has one row for each day, however many records it holds.
     """
-    cur = daily_counts(records)
-    prev = cur.select("key", F.date_add("day", 1).alias("day"), F.col("cnt").alias("prev_cnt"))
+    before = Window.partitionBy("key").orderBy("day")
+    follows = F.lag("day").over(before) == F.date_sub("day", 1)
+    prev = F.when(follows, F.lag("cnt").over(before)).otherwise(F.lit(0))
     return (
-        cur.join(prev, ["key", "day"], "left")
-        .select("key", "day", "cnt", F.coalesce("prev_cnt", F.lit(0)).cast("bigint").alias("prev_cnt"))
+        daily_counts(records)
+        .select("key", "day", "cnt", prev.cast("bigint").alias("prev_cnt"))
         .withColumn("delta", F.col("cnt") - F.col("prev_cnt"))
     )
 
@@ -106,13 +107,13 @@ def activity_sessions(records: DataFrame, gap_seconds: int = 30 * 60) -> DataFra
     ).drop("session")
 
 
-def fill_missing_hours(hourly: DataFrame) -> DataFrame:
+def fill_missing_hours(hourly: DataFrame, most: int | None = None) -> DataFrame:
     """Each key's hourly counts from its first to its last counted hour, gaps as 0.
 
     ``hourly`` is ``window_start, key, cnt``; the result is ``key, hour, cnt``.
     Each counted hour carries the hours up to the key's next counted hour,
     found with ``lead``, so the gaps are generated in the same pass without
-    a grid join.
+    a grid join. With ``most``, only that many hours of a gap are filled.
     """
     w = Window.partitionBy("key").orderBy("window_start")
     step = F.expr(f"INTERVAL {MICROS_PER_HOUR // 1_000_000} SECONDS")
@@ -120,7 +121,7 @@ def fill_missing_hours(hourly: DataFrame) -> DataFrame:
     start, nxt = F.col("window_start"), F.col("_next")
     gap_hours = F.when(
         nxt > start + step,
-        F.sequence(start + step, nxt - step, step),
+        F.sequence(start + step, nxt - step if most is None else F.least(nxt - step, start + most * step), step),
     ).otherwise(F.array().cast("array<timestamp>"))
     rows = hourly.select(
         "key",
@@ -144,14 +145,15 @@ def hourly_anomalies(hourly: DataFrame, history: int = 24, z_limit: float = 3.0)
     are never flagged. A key's series has one row per hour of its span, so
     the per-key window is bounded by time, not by the number of lines.
     """
-    filled = fill_missing_hours(hourly)
+    # After ``history`` empty hours the past is flat, so nothing can be flagged before the next count.
+    filled = fill_missing_hours(hourly, history).withColumn("exact", F.col("cnt").cast("decimal(19,0)"))
     w = Window.partitionBy("key").orderBy("hour")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     run = filled.withColumns(
         {
             "idx": F.row_number().over(w),
-            "cs": F.sum("cnt").over(upto),
-            "cq": F.sum(F.col("cnt") * F.col("cnt")).over(upto),
+            "cs": F.sum("exact").over(upto),
+            "cq": F.sum((F.col("exact") * F.col("exact")).cast("decimal(28,0)")).over(upto),
         }
     )
     # Sums over the `history` hours before each hour, as differences of
@@ -161,9 +163,10 @@ def hourly_anomalies(hourly: DataFrame, history: int = 24, z_limit: float = 3.0)
     def window_sum(c: str) -> F.Column:
         return F.lag(c, 1).over(w) - F.coalesce(F.lag(c, n + 1).over(w), F.lit(0))
 
-    sums = run.withColumns({"s": window_sum("cs"), "q": window_sum("cq")})
+    sums = run.withColumns({"s": window_sum("cs").cast("decimal(18,0)"), "q": window_sum("cq").cast("decimal(36,0)")})
     mu = F.col("s") / F.lit(float(n))
-    sd = F.sqrt((F.lit(n) * F.col("q") - F.col("s") * F.col("s")) / F.lit(float(n * n)))
+    spread = (F.lit(n) * F.col("q") - F.col("s") * F.col("s")).cast("double")
+    sd = F.sqrt(spread / F.lit(float(n * n)))
     stats = sums.where(F.col("idx") > n).withColumns({"mu": mu, "sd": sd})
     z = (F.col("cnt") - F.col("mu")) / F.col("sd")
     return (

@@ -161,7 +161,7 @@ def validate_lines_quarantine(spark: SparkSession, tables_dir: str, out_dir: str
     by default).
     """
     out = out_dir or new_work_path(spark, "validated")
-    classified = with_event_time(classify_lines(feed_lines(spark, tables_dir)))
+    classified = classify_lines(feed_lines(spark, tables_dir)).withColumn("ts_text", F.substring_index("line", ",", 1))
     status = F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("quarantine"))
     ok = F.col("valid")
     classified.select(

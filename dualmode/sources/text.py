@@ -48,6 +48,10 @@ def _since_filter(df: DataFrame, since: dt.datetime | str | None) -> DataFrame:
     return df.where(F.col("file_modified_at") > bound)
 
 
+#: An age limit that no file exceeds. Spark's own default ignores files a week older than the newest.
+ANY_AGE = "36500d"
+
+
 def read_text_lines(
     spark: SparkSession,
     path: str,
@@ -74,7 +78,7 @@ def stream_text_lines(
     *,
     max_files: int | None = None,
     since: dt.datetime | str | None = None,
-    max_file_age: str | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> DataFrame:
     """Watch ``path`` and stream the lines of each new file exactly once.
 
@@ -83,13 +87,12 @@ def stream_text_lines(
     one micro-batch takes (no cap by default). Producers must make a file
     appear whole, for example by writing elsewhere and renaming it in. The
     set of files read is kept in the query's checkpoint, so a restarted
-    query never reads a file twice.
+    query never reads a file twice. ``max_file_age`` leaves out files that
+    are older than the newest one by more than that; by default none are.
     """
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", max_file_age)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    if max_file_age is not None:
-        reader = reader.option("maxFileAge", max_file_age)
     raw = _since_filter(_file_columns(reader.text(path, wholetext=True)), since)
     return explode_lines(raw)
 

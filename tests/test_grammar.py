@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from dualmode.functions.lines import parse_value
 from dualmode.functions.tuple_text import parse_tuple_count, parse_tuple_key, tuple_text
 from dualmode.operators.parse import cast_int, classify_lines, parse_lines_typed, select_fields, split_fields
 
@@ -153,3 +154,10 @@ def test_expressions_stay_in_the_jvm(spark):
     df = _lines(spark, ["t,k,60"])
     plan = classify_lines(df).select(tuple_text("key", F.lit(1)))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_value_ends_with_its_last_digit(spark):
+    # Made-up lines of a file with carriage returns.
+    rows = [("t,k,51\r",), ("t,k,51\n",), ("t,k,51 ",)]
+    got = [r.v for r in spark.createDataFrame(rows, "line string").select(parse_value(F.split("line", ",")[2]).alias("v")).collect()]
+    assert got == [None, None, 51]
