@@ -24,6 +24,11 @@ ORDER = 4
 SLOTS = 1 << 20
 
 
+def _followed(owner: np.ndarray) -> np.ndarray:
+    """Which n-grams have another one after them in the same text."""
+    return np.append(owner[1:] == owner[:-1], np.zeros(min(len(owner), 1), bool))
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``size, gram, context, suffix, n``: how often each n-gram occurs, with the slots of its two parts."""
     orders = tuple(range(1, ORDER + 1))
@@ -34,7 +39,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 key = slot[n] << 40
                 if n > 1:
                     # Shorter n-grams are more per text; their slots align by skipping each text's last ones.
-                    inner = np.append(owner[n - 1][1:] == owner[n - 1][:-1], False)
+                    inner = _followed(owner[n - 1])
                     key |= (slot[n - 1][inner] << 20) | slot[n - 1][np.flatnonzero(inner) + 1]
                 seen[n].append(np.unique(key, return_counts=True))
         for n in orders:
@@ -98,7 +103,7 @@ def perplexities(texts: list[str], log_p: np.ndarray, log_back: np.ndarray) -> n
     for i, j, slot, owner in char_grams(texts, orders, SLOTS):
         below = np.maximum(log_p[1][slot[1]], np.float32(np.log(1e-7)))
         for n in orders[1:]:
-            inner = np.append(owner[n - 1][1:] == owner[n - 1][:-1], False)
+            inner = _followed(owner[n - 1])
             seen = log_p[n][slot[n]]
             back = log_back[n][slot[n - 1][inner]] + below[np.flatnonzero(inner) + 1]
             below = np.where(seen > -np.inf, seen, back)

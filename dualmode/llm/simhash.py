@@ -87,7 +87,7 @@ def near_pairs(fps: DataFrame, max_distance: int = 3, segments: int = 2) -> Data
 def near_duplicate_groups(
     documents: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """``doc_id, text_key, fp, component_id`` per document row.
+    """``doc_id, text_key, fp, component_id, root`` per document row; ``root`` is a fingerprint that stands for the group.
 
     Documents whose fingerprints differ in at most ``max_distance`` bits are
     linked; ``component_id`` is the smallest id reachable by links. Equal
@@ -106,7 +106,7 @@ def near_duplicate_groups(
         .select("fp", "least", F.coalesce("component", "fp").alias("component"))
     )
     smallest = classes.groupBy("component").agg(F.min("least").alias("component_id"))
-    return rows.join(classes.join(smallest, "component").select("fp", "component_id"), "fp")
+    return rows.join(classes.join(smallest, "component").select("fp", "component_id", F.col("component").alias("root")), "fp")
 
 
 def keep_one_per_group(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", **linking: int) -> DataFrame:
@@ -116,12 +116,11 @@ def keep_one_per_group(documents: DataFrame, doc_id: str = "doc_id", text: str =
     with the same id and text, one stays. Columns are unchanged.
     """
     groups = near_duplicate_groups(documents, doc_id, text, **linking)
-    # A group is named by its smallest id, or by its fingerprint when every id is null.
     chosen = (
         groups.where("doc_id <=> component_id")
-        .groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fp")).alias("unnamed"))
-        .agg(F.min("text_key").alias("text_key"))
-        .select(F.col("component_id").alias("id"), "text_key")
+        .groupBy("root")
+        .agg(F.min("component_id").alias("id"), F.min("text_key").alias("text_key"))
+        .select("id", "text_key")
         .distinct()
     )
     rows = documents.select(F.struct("*").alias("row"), F.xxhash64(F.col(text).cast("string")).alias("row_key"))

@@ -55,6 +55,8 @@ class SmallWorld:
         links[new] = chosen = self._choose(new, candidates)
         source, target = np.repeat(new, LINKS), chosen.ravel()
         source, target = source[target >= 0], target[target >= 0]
+        if not len(source):
+            return
         near = np.einsum("ij,ij->i", self.vectors[source], self.vectors[target])
         order = np.lexsort((-near, target))
         source, target = source[order], target[order]
