@@ -31,7 +31,7 @@ SPLIT_PATTERN = (
 #: No piece of the split pattern goes on past the end of a word.
 WORD = re.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Characters encoded together, words that a task remembers before it starts anew, bytes of a long piece.
-BLOCK_CHARS, MEMORY, LONG = 1 << 21, 1 << 19, 64
+BLOCK_CHARS, MEMORY, LONG = 1 << 20, 1 << 18, 64
 NO_RANK = np.int64(1 << 40)
 
 
