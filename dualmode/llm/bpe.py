@@ -19,9 +19,11 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 #: Characters with Unicode's White_Space property.
 SPACE = r"\t-\r \x85\xa0  -     　"
@@ -33,6 +35,7 @@ WORD = re.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Characters encoded together, words that a task remembers before it starts anew, bytes of a long piece.
 BLOCK_CHARS, MEMORY, LONG = 1 << 20, 1 << 18, 64
 NO_RANK = np.int64(1 << 40)
+SLICE_ROWS = 256
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -175,9 +178,27 @@ def _with_encoder(spark: SparkSession, ranks_path: str, kind: str, row: Callable
     return lambda text: F.pandas_udf(column, kind)(text.cast("string"))
 
 
-def token_ids(spark: SparkSession, ranks_path: str) -> Callable[[Column], Column]:
-    """A function from a text column to its token ids (array of int); a null text has none."""
-    return _with_encoder(spark, ranks_path, "array<int>", lambda _, ids: ids)
+def with_token_ids(documents: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
+    """``documents`` with the token ids of ``text`` in its place, as ``token_ids``; a null text has none.
+
+    Ids leave a task a few rows at a time, so they never pile up in its memory.
+    """
+    ranks = documents.sparkSession.sparkContext.broadcast(load_ranks(ranks_path))
+    others = [c for c in documents.columns if c != text]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(ranks.value)
+        for batch in batches:
+            for start in range(0, len(batch), SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
+                ids = list(encoder.encode([t or "" for t in part[text].to_pylist()]))
+                ends = np.append(0, np.cumsum([len(i) for i in ids])).astype(np.int32)
+                column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in others), column], [*others, "token_ids"])
+
+    kept = documents.select(*others, F.col(text).cast("string").alias(text))
+    shape = StructType([kept.schema[c] for c in others]).add("token_ids", ArrayType(IntegerType()))
+    return kept.mapInArrow(encode, shape)
 
 
 def token_count(spark: SparkSession, ranks_path: str) -> Callable[[Column], Column]:
