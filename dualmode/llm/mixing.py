@@ -8,6 +8,10 @@ halved again and again between two groups of shards, each time by an exact
 multivariate hypergeometric draw. Shards then take disjoint runs of blocks and
 order their documents at random. Only sums per source and block counts per
 shard pass through the driver. The same input and seed give the same mix.
+
+All but one block of a source are taken whole or not at all, and the number of
+blocks is bounded, so the table of blocks is broadcast and the documents are
+not shuffled to find out what is taken of them.
 """
 
 from __future__ import annotations
@@ -20,9 +24,11 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from dualmode.llm.text import WORD_PATTERN
+from dualmode.work import checkpoint_root
 
 BLOCK_WORDS = 1 << 14
-MAX_BLOCKS = 1 << 18
+#: Blocks of all sources together, besides one for each source.
+MAX_BLOCKS = 1 << 16
 SPACE = r"\x20\x09-\x0D"
 
 
@@ -75,15 +81,17 @@ def draw_mix(
     point order, null last, take the ``weights`` in turn. ``identity`` names
     the columns that decide the random order; rows equal in them and in size
     are interchangeable. The last document of a source may be taken in part.
+    Rows repeated exactly there are taken alike, which may pass the target.
     """
     spark = documents.sparkSession
+    checkpoint_root(spark)
     totals = sorted(
         documents.groupBy(F.col(source).cast("string").alias("source")).agg(F.sum(size).alias("size")).collect(),
         key=lambda r: (r.source is None, r.source or ""),
     )
     sizes = [int(r["size"] or 0) for r in totals]
     targets = source_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], share, max_epochs)
-    blocks = [min(max(-(-s // BLOCK_WORDS), 1), MAX_BLOCKS) for s in sizes]
+    blocks = [min(max(-(-s // BLOCK_WORDS), 1), MAX_BLOCKS // len(sizes) + 1) for s in sizes]
     draws = np.array([-(-t * b // max(s, 1)) for t, b, s in zip(targets, blocks, sizes)], np.int64)
     dealt = np.cumsum(split_quotas(draws, shards, np.random.default_rng(seed)), axis=0) if len(sizes) else np.zeros((shards, 0))
     plan = spark.createDataFrame(
@@ -96,31 +104,52 @@ def draw_mix(
         F.col(size).alias("size"),
         F.xxhash64(F.lit(seed), *identity).alias("order"),
     )
-    same = F.col("source").eqNullSafe(F.col("name"))
-    cut = rows.join(plan.select("name", "blocks"), same).withColumn("block", F.pmod(F.xxhash64("order"), "blocks")).drop("name")
-    in_block = W.partitionBy("source", "block").orderBy("order", "size").rowsBetween(W.unboundedPreceding, -1)
-    placed = cut.withColumn("before", F.coalesce(F.sum("size").over(in_block), F.lit(0)))
+    in_source = F.col("source").eqNullSafe(F.col("name"))
+    cut = rows.join(F.broadcast(plan.select("name", "blocks")), in_source).withColumn("block", F.pmod(F.xxhash64("order"), "blocks"))
     sequence = W.partitionBy("source").orderBy(F.xxhash64(F.lit(seed), "block"), "block")
-    order = (
+    start = F.coalesce(F.sum("words").over(sequence.rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+    # What is left of the target when a block is reached, the first time through and later ones.
+    left = [F.round("target").cast("long") - epoch * F.col("source_size") - F.col("start") for epoch in range(max_epochs)]
+    draws = [F.col("rank") + epoch * F.col("blocks") for epoch in range(max_epochs)]
+    shards_of = F.transform(F.array(*draws), lambda draw: F.least(F.size(F.filter("shard_ends", lambda end: end <= draw)), F.lit(shards - 1)))
+    table = (
         cut.groupBy("source", "block")
-        .agg(F.sum("size").alias("size"))
+        .agg(F.sum("size").alias("words"))
+        .select("source", "block", "words", (F.row_number().over(sequence) - 1).alias("rank"), start.alias("start"))
+        .join(F.broadcast(plan), in_source)
         .select(
             F.col("source").alias("of"),
             F.col("block").alias("nr"),
-            (F.row_number().over(sequence) - 1).alias("rank"),
-            F.coalesce(F.sum("size").over(sequence.rowsBetween(W.unboundedPreceding, -1)), F.lit(0)).alias("block_start"),
+            "words",
+            "source_size",
+            "target",
+            F.array(*left).alias("left"),
+            shards_of.alias("shards"),
         )
-        .join(plan, F.col("of").eqNullSafe(F.col("name")))
+        .checkpoint()
+    )
+    # The one block of each source in which the target is reached, and the document at which that happens.
+    last = table.select("of", "nr", F.explode("left").alias("need"), "words").where("need > 0 AND need < words")
+    before = F.coalesce(F.sum("size").over(W.partitionBy("source").orderBy("order", "size").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+    in_block = F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("nr"))
+    ends = (
+        cut.select("source", "block", "size", "order")
+        .join(F.broadcast(last), in_block)
+        .select("source", "order", (F.col("need") - before).alias("rest"))
+        .where("rest > 0")
+        .groupBy(F.col("source").alias("ended"))
+        .agg(F.max("order").alias("end_order"), F.min("rest").alias("rest"))
     )
-    start = F.col("block_start") + F.col("before")
     copies = []
     for epoch in range(max_epochs):
-        words = F.least("size", F.greatest(F.lit(0), F.round("target").cast("long") - epoch * F.col("source_size") - start))
-        draw = F.col("rank") + epoch * F.col("blocks")
-        shard = F.least(F.size(F.filter("shard_ends", lambda end: end <= draw)), F.lit(shards - 1))
-        copies.append(F.struct(words.cast("long").alias("words"), shard.alias("shard")))
-    return placed.drop("blocks").join(order, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("nr"))).select(
-        "row", "source_size", "target", F.filter(F.array(*copies), lambda c: c["words"] > 0).alias("copies")
+        need = F.col("left")[epoch]
+        at_end = F.when(F.col("order") < F.col("end_order"), F.col("size")).when(F.col("order") == F.col("end_order"), F.least("size", "rest"))
+        words = F.when(need >= F.col("words"), F.col("size")).when(need > 0, F.coalesce(at_end, F.lit(0))).otherwise(0)
+        copies.append(F.struct(words.cast("long").alias("words"), F.col("shards")[epoch].alias("shard")))
+    return (
+        cut.join(F.broadcast(table), in_block)
+        .join(F.broadcast(ends), F.col("source").eqNullSafe(F.col("ended")), "left")
+        .select("row", "source_size", "target", F.filter(F.array(*copies), lambda c: c["words"] > 0).alias("copies"))
     )
 
 

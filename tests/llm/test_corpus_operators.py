@@ -94,6 +94,7 @@ def test_mix_meets_its_targets(documents):
     sized = documents.withColumn("size", mixing.word_count(F.col("text")))
     rows = mixing.draw_mix(sized, "size", identity=("doc_id", "text"), shards=5).select("row.source", "row.size", "source_size", "target", "copies").collect()
     assert len(rows) == documents.count()
+    assert {c.shard for r in rows for c in r.copies} <= set(range(5))
     for source in {r.source for r in rows}:
         own = [r for r in rows if r.source == source]
         assert sum(r["size"] for r in own) == own[0].source_size
