@@ -30,8 +30,9 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPLIT_PATTERN = (
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 )
-#: No piece of the split pattern goes on past the end of a word.
-WORD = re.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+#: No piece of the split pattern goes on past the end of a word. Letters and digits part from a closing
+#: punctuation mark, so that fewer distinct words have to be encoded.
+WORD = re.compile(rf"[{SPACE}]*+(?:[^\W_]++(?=[,.;:!?)])|[^{SPACE}]++)|[{SPACE}]++")
 #: Characters encoded together, words that a task remembers before it starts anew, bytes of a long piece.
 BLOCK_CHARS, MEMORY, LONG = 1 << 20, 1 << 18, 64
 NO_RANK = np.int64(1 << 40)
@@ -53,6 +54,7 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.whole = dict(zip(ranks, (np.int32(rank).tobytes() for rank in ranks.values())))
         self.split = regex.compile(SPLIT_PATTERN)
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         pairs = [
@@ -86,21 +88,23 @@ class Encoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words; most are one run of letters, so one piece."""
+        single = [w for w in words if w[1:].isalpha() and (w[0] == " " or w[0].isalpha())]
         split = self.split.findall
-        pieces = [None if w[1:].isalpha() and (w[0] == " " or w[0].isalpha()) else split(w) for w in words]
-        distinct = {w for w, p in zip(words, pieces) if p is None}.union(*(p for p in pieces if p))
-        ids, short = {}, []
-        for text in distinct:
-            piece = text.encode()
-            if piece in self.ranks:
-                ids[text] = np.int32(self.ranks[piece]).tobytes()
-            elif len(piece) > LONG:
-                ids[text] = self._merge_long(piece)
-            else:
-                short.append(text)
-        ids.update(zip(short, self._merge([text.encode() for text in short])))
-        for word, parts in zip(words, pieces):
-            self.known[word] = b"".join(map(ids.__getitem__, parts)) if parts else ids[word]
+        others = [(w, split(w)) for w in set(words).difference(single)]
+        texts = single + list(set(chain.from_iterable(p for _, p in others)).difference(single))
+        pieces = [text.encode() for text in texts]
+        ids = list(map(self.whole.get, pieces))
+        open_ones = [i for i, found in enumerate(ids) if found is None]
+        short = [i for i in open_ones if len(pieces[i]) <= LONG]
+        for i, merged in zip(short, self._merge([pieces[i] for i in short])):
+            ids[i] = merged
+        for i in open_ones:
+            if len(pieces[i]) > LONG:
+                ids[i] = self._merge_long(pieces[i])
+        self.known.update(zip(single, ids))
+        if others:
+            of = dict(zip(texts, ids))
+            self.known.update((word, b"".join(map(of.__getitem__, parts))) for word, parts in others)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair's joined bytes, or NO_RANK."""
@@ -108,8 +112,8 @@ class Encoder:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.merged[at], NO_RANK) if len(self.pairs) else np.full(len(left), NO_RANK)
 
-    def _merge(self, pieces: list[bytes]) -> Iterator[bytes]:
-        """Merge all pieces at once, one pair of each in a round; yields each piece's ids as bytes of int32."""
+    def _merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Merge all pieces at once, one pair of each in a round; each piece's ids as bytes of int32."""
         part = self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]
         of = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
         rank = np.full(len(part), NO_RANK)
@@ -136,10 +140,8 @@ class Encoder:
                 rank[i] = np.where((of[i] == of[j]) & (i != j), self._rank(part[i], part[j]), NO_RANK)
         of, part = (np.concatenate(c) for c in zip(*done))
         ids = part[np.argsort(of, kind="stable")].astype(np.int32).tobytes()
-        end = 0
-        for n in np.bincount(of, minlength=len(pieces)).tolist():
-            yield ids[4 * end : 4 * (end + n)]
-            end += n
+        ends = np.append(0, 4 * np.cumsum(np.bincount(of, minlength=len(pieces)))).tolist()
+        return [ids[start:end] for start, end in zip(ends, ends[1:])]
 
     def _merge_long(self, piece: bytes) -> bytes:
         """The same merges with a heap of pairs, so that a long piece takes n log n steps."""
