@@ -173,6 +173,15 @@ def combined_source_counts(line_counts: DataFrame, reading_counts: DataFrame) ->
     ).withColumn("cnt", F.col("cnt_lines") + F.col("cnt_readings"))
 
 
+def handover_counts(batch: DataFrame, stream: DataFrame) -> DataFrame:
+    """``key, cnt_batch, cnt_stream, cnt``: a stored batch result carried on by a stream's totals.
+
+    Both inputs are ``key, cnt``. The batch result stays where it is and is
+    added when read, so a restart of the stream can't add it again.
+    """
+    return combined_source_counts(batch, stream).withColumnsRenamed({"cnt_lines": "cnt_batch", "cnt_readings": "cnt_stream"})
+
+
 def distinct_pass_values(records: DataFrame, threshold: int = DEFAULT_THRESHOLD, by: list[str] | None = None) -> DataFrame:
     """Number of distinct passing integer values per key (and ``by`` columns): ``n_vals``."""
     groups = (by or []) + ["key"]

@@ -27,13 +27,22 @@ def hourly_counts(records: DataFrame) -> DataFrame:
     )
 
 
-def sliding_window_counts(records: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
-    """Records per key in every epoch-aligned window ``[s, s + length)`` that slides by ``slide``."""
+def sliding_window_counts(records: DataFrame, length_minutes: int = 60, slide_minutes: int = 15) -> DataFrame:
+    """Records per key in every epoch-aligned window ``[s, s + length)`` that slides by ``slide``.
+
+    The length is a multiple of the slide. Records are counted once per slide,
+    and those counts are added up for each window that covers it.
+    """
+    if length_minutes % slide_minutes:
+        raise ValueError("the window length must be a multiple of the slide")
+    slide = slide_minutes * 60 * 1_000_000
+    at = F.unix_micros("ts")
+    per_slide = _timed(records).groupBy((at - F.pmod(at, F.lit(slide))).alias("at"), "key").agg(F.count(F.lit(1)).alias("c"))
+    starts = F.array(*(F.col("at") - k * slide for k in range(length_minutes // slide_minutes)))
     return (
-        _timed(records)
-        .groupBy(F.window("ts", length, slide).alias("w"), "key")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .select(F.col("w.start").alias("window_start"), "key", "cnt")
+        per_slide.select("key", "c", F.explode(starts).alias("start"))
+        .groupBy(F.timestamp_micros("start").alias("window_start"), "key")
+        .agg(F.sum("c").cast("bigint").alias("cnt"))
     )
 
 
@@ -95,15 +104,28 @@ def activity_sessions(records: DataFrame, gap_seconds: int = 30 * 60) -> DataFra
         .groupBy("key", "day", "sid")
         .agg(F.min("ts").alias("start"), F.max("ts").alias("end"), F.sum("c").alias("n"))
     )
-    w_key = Window.partitionBy("key").orderBy("start")
-    join_gap = F.unix_micros("start") - F.unix_micros(F.lag("end").over(w_key))
-    merged = day_sessions.withColumn("new", F.when(join_gap.isNull() | (join_gap > gap_us), 1).otherwise(0)).withColumn(
+    parts = day_sessions.select(
+        "key", F.col("start").alias("session_start"), F.col("end").alias("session_end"), F.col("n").alias("n_lines")
+    )
+    return join_sessions(parts, "n_lines", gap_seconds)
+
+
+def join_sessions(parts: DataFrame, count: str, gap_seconds: int = 30 * 60) -> DataFrame:
+    """Join pieces of sessions that overlap or lie at most ``gap_seconds`` apart, per key.
+
+    Pieces are ``key, session_start, session_end`` and their number of records in ``count``.
+    """
+    w_key = Window.partitionBy("key").orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(w_key.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.unix_micros("session_start") - F.unix_micros(reached)
+    new = F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0)
+    numbered = parts.withColumn("new", new).withColumn(
         "session", F.sum("new").over(w_key.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    return merged.groupBy("key", "session").agg(
-        F.min("start").alias("session_start"),
-        F.max("end").alias("session_end"),
-        F.sum("n").cast("bigint").alias("n_lines"),
+    return numbered.groupBy("key", "session").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum(count).cast("bigint").alias(count),
     ).drop("session")
 
 

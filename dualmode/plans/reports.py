@@ -30,6 +30,7 @@ from dualmode.operators.parse import (
     valid_records,
     with_event_time,
 )
+from dualmode.operators.replay import replay_corrections, still_quarantined, totals_with_repairs
 from dualmode.sources.keyed import SnapshotTable
 from dualmode.sources.sinks import (
     count_data_files,
@@ -38,7 +39,7 @@ from dualmode.sources.sinks import (
     write_single_file,
     write_tuple_text,
 )
-from dualmode.sources.tables import feed_files, feed_lines, readings
+from dualmode.sources.tables import feed_files, feed_lines, line_fixes, readings
 from dualmode.sources.text import read_text_lines
 from dualmode.work import new_work_path
 
@@ -603,6 +604,50 @@ SELECT f.sender, CAST(f.arrived_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*)
 FROM feed_files f LEFT JOIN pf USING (file_id) GROUP BY 1, 2
 """
 
+
+
+def day_count_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each event day's passing count grew as later files arrived, to choose how long to wait."""
+    return FL.day_count_revisions(_passing_typed(spark, tables_dir), feed_files(spark, tables_dir))
+
+
+DAY_COUNT_REVISIONS_SQL = PARSED_LINES_SQL + """,
+n AS (SELECT CAST(p.ts AS DATE) AS day, CAST(f.arrived_at AT TIME ZONE 'UTC' AS DATE) AS arrival_day, count(*) AS n_new
+      FROM passing p JOIN feed_files f USING (file_id) WHERE p.ts IS NOT NULL GROUP BY ALL)
+SELECT a.day, a.arrival_day, CAST(a.arrival_day - a.day AS INTEGER) AS wait_days, a.n_new,
+       CAST(sum(b.n_new) FILTER (WHERE b.arrival_day <= a.arrival_day) AS BIGINT) AS cnt_so_far,
+       sum(b.n_new) FILTER (WHERE b.arrival_day <= a.arrival_day) / sum(b.n_new) AS share
+FROM n a JOIN n b ON a.day = b.day GROUP BY ALL
+"""
+
+
+def quarantine_replay(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Totals per key after quarantined lines were repaired: ``key, cnt, cnt_replayed``.
+
+    ``out_dir`` gets the repairs and the lines left in quarantine.
+    """
+    out = out_dir or new_work_path(spark, "replay")
+    lines = classify_lines(feed_lines(spark, tables_dir))
+    lines.where(~F.col("valid")).select("line_id", "file_id", "line_no", "line", "reason").write.parquet(f"{out}/quarantine")
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    repairs = replay_corrections(quarantine, line_fixes(spark, tables_dir), f"{out}/repairs", 0)
+    still_quarantined(quarantine, repairs).write.parquet(f"{out}/remaining")
+    return totals_with_repairs(filtered_count_by_key(spark, tables_dir), repairs, T)
+
+
+#: The lines and their corrections (``fix``) go through the same grammar.
+QUARANTINE_REPLAY_SQL = PARSED_LINES_SQL.replace("line_no, line,", "line_no, line, fix, arrived_at, fix_id,").replace(
+    "FROM feed_lines)",
+    """FROM (
+    SELECT line_id, file_id, line_no, line, FALSE AS fix, NULL AS arrived_at, NULL AS fix_id FROM feed_lines
+    UNION ALL SELECT line_id, NULL, NULL, line, TRUE, arrived_at, fix_id FROM line_fixes))""",
+) + """,
+repaired AS (SELECT * FROM valid WHERE fix AND line_id IN (SELECT line_id FROM lines WHERE NOT fix AND reason IS NOT NULL)
+             QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY arrived_at, fix_id) = 1)
+SELECT key, count(*) AS cnt, count(*) FILTER (WHERE fix) AS cnt_replayed
+FROM (SELECT key, fix, val FROM valid WHERE NOT fix UNION ALL SELECT key, fix, val FROM repaired) WHERE val > 50 GROUP BY key
+"""
+
 # --------------------------------------------------------------------------
 # Readings
 

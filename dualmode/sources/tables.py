@@ -29,3 +29,8 @@ def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per delivery of a typed record: ``reading_id, ts, key, val, sender, arrived_at``."""
     return read_table(spark, tables_dir, "readings")
+
+
+def line_fixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per corrected line text: ``fix_id, line_id, line, arrived_at``."""
+    return read_table(spark, tables_dir, "line_fixes")

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("feed_files", "feed_lines", "readings")
+TABLES = ("feed_files", "feed_lines", "line_fixes", "readings")
 
 
 def data_root() -> str:

@@ -48,6 +48,8 @@ CASES = {
     "repeated_line_report": R.REPEATED_LINE_REPORT_SQL,
     "late_line_report": R.LATE_LINE_REPORT_SQL,
     "file_arrival_lag": R.FILE_ARRIVAL_LAG_SQL,
+    "day_count_revisions": R.DAY_COUNT_REVISIONS_SQL,
+    "quarantine_replay": R.QUARANTINE_REPLAY_SQL,
     "sender_quality_trend": R.SENDER_QUALITY_TREND_SQL,
     "readings_quality_report": R.READINGS_QUALITY_REPORT_SQL,
     "readings_to_text_lines": R.READINGS_TO_TEXT_LINES_SQL,
