@@ -23,12 +23,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def delete_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the calling job created itself earlier in the same run."""
-    fs, p = _fs_path(spark, path)
-    fs.delete(p, True)
-
-
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (none when it is missing)."""
     fs, p = _fs_path(spark, path)
