@@ -3,13 +3,15 @@
 Distinct vectors are dealt into shards by hash. A task indexes one shard as a
 hierarchical navigable small-world graph and runs a block of all vectors
 through it. Searches widen their beam while it is full of matches, and for all
-queries when an audit against exact search misses too many. Every match is
-verified by its cosine. Tasks return counts and a spanning forest of the
+queries when an audit against exact search misses too many; where no beam
+passes, the shard is searched exactly. Every match is verified by its cosine. Tasks return counts and a spanning forest of the
 links, never all pairs of a group.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +22,7 @@ from dualmode.work import checkpoint_root
 
 SHARDS, SHARD_ROWS = 8, 100_000
 LINKS, BATCH, STEP = 24, 256, 4
-AUDITED, RECALL = 64, 0.98
+AUDITED, RECALL, BLOCK = 64, 0.98, 64
 
 
 class SmallWorld:
@@ -127,37 +129,73 @@ class SmallWorld:
         return np.take_along_axis(ids, order, 1), np.take_along_axis(near, order, 1)
 
 
-def matches(graph: SmallWorld, queries: np.ndarray, least: float, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Query and node of every match found with a cosine of at least ``least``; full beams are widened."""
-    found_query, found_node = [], []
+def exact_matches(nodes: np.ndarray, queries: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Query and node of every match with a cosine of at least ``least``, by blocks of queries."""
+    for a in range(0, len(queries), BLOCK):
+        row, node = np.nonzero(queries[a : a + BLOCK] @ nodes.T >= least)
+        yield a + row, node
+
+
+def matches(graph: SmallWorld, queries: np.ndarray, least: float, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Query and node of every match found, by blocks; full beams are widened until comparing with all nodes is cheaper."""
     waiting = np.arange(len(queries))
-    while len(waiting):
-        width = min(width, len(graph.vectors))
+    while len(waiting) and width * LINKS < len(graph.vectors):
         full = []
         for a in range(0, len(waiting), BATCH):
             part = waiting[a : a + BATCH]
             ids, near = graph.search(queries[part], width)
             hit = (near >= least) & (ids >= 0)
-            more = hit.all(axis=1) & (width < len(graph.vectors))
+            more = hit.all(axis=1)
             row, column = np.nonzero(hit & ~more[:, None])
-            found_query.append(part[row])
-            found_node.append(ids[row, column])
+            yield part[row], ids[row, column]
             full.append(part[more])
         waiting, width = np.concatenate(full), 2 * width
-    return np.concatenate(found_query), np.concatenate(found_node)
+    for row, node in exact_matches(graph.vectors, queries[waiting], least):
+        yield waiting[row], node
+
+
+def audited_matches(nodes: np.ndarray, queries: np.ndarray, own: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Matches with the first beam width whose recall passes, or exact ones.
+
+    ``own`` is the place of each query among the nodes (-1: none); a vector's
+    match with itself proves nothing. The audit grows until it holds enough
+    queries with other matches, each weighed by the inverse of their number,
+    so that a large group of near copies counts like a single vector. Where it
+    would take a quarter of the queries, all are searched exactly.
+    """
 
+    def others(asked: np.ndarray, found: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        n = np.zeros(len(asked), np.int64)
+        for row, node in found:
+            n += np.bincount(row[node != own[asked[row]]], minlength=len(asked))
+        return n
 
-def _audited_matches(graph: SmallWorld, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Matches with the first beam width whose recall on evenly spread queries passes."""
-    sample, width = queries[:: max(len(queries) // AUDITED, 1)], 16
-    wanted = int((sample @ graph.vectors.T >= least).sum())
-    while width < len(graph.vectors) and len(matches(graph, sample, least, width)[0]) < RECALL * wanted:
+    order = np.random.default_rng(5).permutation(len(queries))
+    sample, wanted, weight, at = [], [], 0.0, 0
+    while weight < AUDITED:
+        if 4 * at >= len(queries):
+            return exact_matches(nodes, queries, least)
+        asked = order[at : at + BLOCK]
+        n = others(asked, exact_matches(nodes, queries[asked], least))
+        sample.append(asked[n > 0])
+        wanted.append(n[n > 0])
+        weight += (1 / n[n > 0]).sum()
+        at += BLOCK
+    asked, n = np.concatenate(sample), np.concatenate(wanted)
+    graph, width = SmallWorld(nodes), 16
+    while width * LINKS < len(nodes):
+        recall = others(asked, matches(graph, queries[asked], least, width)) / n
+        if min(recall.mean(), np.average(recall, weights=1 / n)) >= RECALL:
+            return matches(graph, queries, least, width)
         width *= 2
-    return matches(graph, queries, least, width)
+    return exact_matches(nodes, queries, least)
 
 
-def _forest(a: np.ndarray, b: np.ndarray) -> list[int]:
-    """Positions of links that join parts not joined by earlier ones."""
+def _join(part: np.ndarray, a: np.ndarray, b: np.ndarray) -> list[int]:
+    """Positions of links that join parts not joined before; ``part`` names the part of each node and is updated."""
+    x, y = part[a], part[b]
+    new = x != y
+    new[1:] &= (x[1:] != x[:-1]) | (y[1:] != y[:-1])
     parent: dict[int, int] = {}
 
     def root(x: int) -> int:
@@ -165,12 +203,16 @@ def _forest(a: np.ndarray, b: np.ndarray) -> list[int]:
             parent[x] = x = parent[up]
         return x
 
-    chosen = []
-    for i, (x, y) in enumerate(zip(a.tolist(), b.tolist())):
-        x, y = root(x), root(y)
-        if x != y:
-            parent[x] = y
+    chosen, at = [], np.flatnonzero(new)
+    for i, p, q in zip(at.tolist(), x[at].tolist(), y[at].tolist()):
+        p, q = root(p), root(q)
+        if p != q:
+            parent[p] = q
             chosen.append(i)
+    if chosen:
+        name = np.arange(len(part))
+        name[list(parent)] = [root(p) for p in list(parent)]
+        part[:] = name[part]
     return chosen
 
 
@@ -208,16 +250,24 @@ def near_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
         side = group["indexed"].to_numpy()
         index, query = group.filter(pa.array(side)), group.filter(pa.array(~side))
         keys, of = index["node"].to_numpy(), query["node"].to_numpy()
-        a, b = np.zeros(0, int), np.zeros(0, int)
+        found, met = np.zeros(len(of), np.int64), np.zeros(len(keys), np.int64)
+        tree_of, tree_key = [of[:0]], [keys[:0]]
         if len(keys) and len(of):
-            a, b = _audited_matches(SmallWorld(_unit(index["v"])), _unit(query["v"]), least)
-            a, b = a[of[a] != keys[b]], b[of[a] != keys[b]]
-        found = np.bincount(a, index["n"].to_numpy()[b], minlength=len(of)).astype(np.int64)
-        met = np.bincount(b, query["n"].to_numpy()[a], minlength=len(keys)).astype(np.int64)
-        tree = _forest(of[a], keys[b])
-        node = np.concatenate([of[found > 0], keys[met > 0], of[a[tree]]])
-        zeros = [np.zeros(k, np.int64) for k in ((found > 0).sum(), (met > 0).sum(), len(tree))]
-        peer = pa.array(np.concatenate([zeros[0], zeros[1], keys[b[tree]]]), mask=np.arange(len(node)) < len(node) - len(tree))
+            names, place = np.unique(np.concatenate([keys, of]), return_inverse=True)
+            at, part = np.full(len(names), -1), np.arange(len(names))
+            at[place[: len(keys)]] = np.arange(len(keys))
+            own, copies, askers = at[place[len(keys) :]], index["n"].to_numpy(), query["n"].to_numpy()
+            for a, b in audited_matches(_unit(index["v"]), _unit(query["v"]), own, least):
+                a, b = a[own[a] != b], b[own[a] != b]
+                found += np.bincount(a, copies[b], minlength=len(of)).astype(np.int64)
+                met += np.bincount(b, askers[a], minlength=len(keys)).astype(np.int64)
+                tree = _join(part, place[len(keys) + a], place[b])
+                tree_of.append(of[a[tree]])
+                tree_key.append(keys[b[tree]])
+        tree_of, tree_key = np.concatenate(tree_of), np.concatenate(tree_key)
+        node = np.concatenate([of[found > 0], keys[met > 0], tree_of])
+        zeros = [np.zeros(k, np.int64) for k in ((found > 0).sum(), (met > 0).sum(), len(tree_of))]
+        peer = pa.array(np.concatenate([zeros[0], zeros[1], tree_key]), mask=np.arange(len(node)) < len(node) - len(tree_of))
         return pa.table(
             {
                 "node": node,

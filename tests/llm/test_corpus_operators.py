@@ -150,6 +150,30 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept and got[i].component_id == i for i in range(2000, 2005))
 
 
+def test_links_that_a_graph_loses_beside_a_large_group_are_found(monkeypatch):
+    rng = np.random.default_rng(3)
+    pairs, group = rng.normal(size=(1000, 32)), rng.normal(size=32) + rng.normal(size=(500, 32)) * 0.1
+    nodes = np.concatenate([pairs, pairs + rng.normal(size=pairs.shape) * 0.1, group])
+    nodes /= np.linalg.norm(nodes, axis=1, keepdims=True)
+
+    class Forgetful:
+        """Finds matches in the large group only."""
+
+        def __init__(self, vectors):
+            self.vectors = vectors
+
+        def search(self, queries, width):
+            near = np.where(np.arange(len(nodes)) < 2000, -9, queries @ nodes.T)
+            ids = np.argsort(-near, axis=1)[:, :width]
+            return ids, np.take_along_axis(near, ids, 1)
+
+    monkeypatch.setattr(vectors, "SmallWorld", Forgetful)
+    found = np.zeros(len(nodes), int)
+    for query, _ in vectors.audited_matches(nodes, nodes, np.arange(len(nodes)), 0.9):
+        found += np.bincount(query, minlength=len(nodes))
+    assert found.tolist() == (nodes @ nodes.T >= 0.9).sum(axis=1).tolist()
+
+
 def test_held_out_languages(spark, data_dir):
     documents = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     model = langid.train_language_model(documents.where("doc_id % 3 > 0"))
