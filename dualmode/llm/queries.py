@@ -97,7 +97,7 @@ def fluency_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     good = read_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("trusted", F.lit(True))
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
     model = perplexity.train_model(documents.join(good, "doc_id", "left_semi"))
-    scored = perplexity.with_perplexity(documents, model).drop("text").join(good, "doc_id", "left").checkpoint()
+    scored = perplexity.with_perplexity(documents, model).join(good, "doc_id", "left").checkpoint()
     return perplexity.keep_fluent(scored.withColumn("trusted", F.coalesce("trusted", F.lit(False))), "trusted").drop("trusted")
 
 

@@ -218,8 +218,19 @@ def test_disguised_words_are_restored_and_scored(spark, data_dir):
 
 def test_perplexity_of_trusted_and_random_text(spark, data_dir):
     documents = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("lang = 'en'")
-    log_p, log_back = perplexity.train_model(documents.where("doc_id % 2 = 0"))
+    model = perplexity.train_model(documents.where("doc_id % 2 = 0"))
     own = [r.text for r in documents.where("doc_id % 2 = 1").limit(50).collect()]
     shuffled = ["".join(random.Random(1).sample(t, len(t))) for t in own]
-    assert np.nanmedian(perplexity.perplexities(own, log_p, log_back)) < 0.5 * np.nanmedian(perplexity.perplexities(shuffled, log_p, log_back))
-    assert np.isnan(perplexity.perplexities([""], log_p, log_back)[0])
+    rows = [(k, t) for k, texts in enumerate((own, shuffled, ["", None])) for t in texts]
+    scores = perplexity.with_perplexity(spark.createDataFrame(rows, "kind int, text string"), model).collect()
+    of = [[r.perplexity for r in scores if r.kind == k] for k in range(3)]
+    assert len(scores) == len(rows) and np.median(of[0]) < 0.5 * np.median(of[1]) and of[2] == [None, None]
+
+
+def test_every_ngram_of_a_large_alphabet_stays_apart(spark):
+    # Made-up text over 20,000 characters: of so many n-grams, thousands would share a slot in a table of a million.
+    rng = np.random.default_rng(1)
+    texts = ["".join(map(chr, rng.integers(0x4E00, 0x4E00 + 20000, 2000))) for _ in range(100)]
+    model = perplexity.train_model(spark.createDataFrame([(t,) for t in texts], "text string"))
+    grams = {f" {t} "[i : i + 4] for t in texts for i in range(len(t) - 1)}
+    assert model.where("length(gram) = 4 AND log_p IS NOT NULL").count() >= len(grams) > 190_000
