@@ -32,7 +32,7 @@ READINGS = {
 SIGN_COST, DROP_COST = 1.0, 5.0
 SIGNS = re.escape("".join(READINGS))
 WORD = re.compile(rf"[^\W_{SIGNS}][^\W_]*(?:[{SIGNS}]+[^\W_]*)*|[{SIGNS}]+[^\W\d_][^\W_]*(?:[{SIGNS}]+[^\W_]*)*")
-APART = re.compile(rf"(?<![^\W_])(?:[^\W_]|[{SIGNS}])(?:([ ._\-])(?:[^\W_]|[{SIGNS}]))(?:\1(?:[^\W_]|[{SIGNS}])){{2,}}(?![^\W_])")
+APART = re.compile(rf"(?<![^\W_])(?:[^\W_]|[{SIGNS}])([ ._\-])(?:[^\W_]|[{SIGNS}])(?:\1(?:[^\W_]|[{SIGNS}]))*(?![^\W_])")
 SUSPICIOUS = re.compile(rf"[{SIGNS}]|(.)\1\1")
 RUN = re.compile(r"(.)\1*", re.DOTALL)
 STEMS = (4, 5, 6)
@@ -79,7 +79,10 @@ class Restorer:
 
     def word(self, word: str) -> str:
         """The likeliest reading of a lower-case word; ordinary words are their own."""
-        if not SUSPICIOUS.search(word) or not any(map(str.isalpha, word)):
+        return self._known(word) if SUSPICIOUS.search(word) else word
+
+    def _known(self, word: str) -> str:
+        if not any(map(str.isalpha, word)):
             return word
         if len(self.known) > MEMORY:
             self.known.clear()
@@ -93,7 +96,9 @@ class Restorer:
         for run in RUN.finditer(word):
             sign, n = run[1], len(run[0])
             at_end = run.start() == 0 or run.end() == len(word)
-            if sign in READINGS:
+            if sign == " ":  # between letters set apart: nothing, or the end of a word
+                choices = [("", 0.0), (" ", 0.0)]
+            elif sign in READINGS:
                 choices = [(r * k, SIGN_COST) for r in READINGS[sign] for k in range(1, min(n, 2) + 1)]
                 if at_end and not sign.isdigit():
                     choices = [("", 0.0)] if sign == "*" else [*choices, ("", DROP_COST)]
@@ -113,7 +118,7 @@ class Restorer:
 
     def features(self, text: str) -> set[str]:
         """Words of the restored text, and their stems of a few letters (ending in a hyphen)."""
-        text = APART.sub(lambda m: m[0].replace(m[1], ""), text.lower())
+        text = APART.sub(lambda m: self._known(m[0].replace(m[1], " ")), text.lower())
         words = {self.word(w) for w in set(WORD.findall(text))}
         return words | {w[:n] + "-" for w in words for n in STEMS if len(w) > n}
 

@@ -210,6 +210,8 @@ def test_disguised_words_are_restored_and_scored(spark, data_dir):
     # Made-up spellings of insults.
     assert [restorer.word(w) for w in ("m0r0n", "tr4sh", "stuuupid", "scum!!", "2024", "the")] == ["moron", "trash", "stupid", "scum", "2024", "the"]
     assert "idiot" in restorer.features("what an i d i o t")
+    assert {"a", "moron"} <= restorer.features("you are a m o r o n")
+    assert {"die", "scum"} <= restorer.features("d i e s c u m") and "die" in restorer.features("d.i.e")
     sample = documents.join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id").where("doc_id % 5 > 0").select("text", "toxic")
     rows = spark.createDataFrame([("you tr4sh",), ("a kind word",), (None,)], "text string")
     scores = [r.score for r in toxicity.with_toxicity(rows, counts, toxicity.train_markers(sample, counts)).collect()]
