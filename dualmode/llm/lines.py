@@ -81,23 +81,24 @@ def train_field(sample: DataFrame, steps: int = 150, rate: float = 0.5, decay: f
     """Weights of the features for a line being content, and of each state (row) before each other.
 
     ``sample`` has ``text`` and ``good``, the label that all lines of a
-    document take. It is collected; its size is the caller's bound. Of a long
-    text ``TRAINING_LINES`` lines teach. The likelihood of the labels rises by
+    document take. It is collected; its size is the caller's bound. A long
+    text teaches in runs of ``TRAINING_LINES`` lines. The likelihood of the labels rises by
     gradient steps over forward and backward sums.
     """
-    rows = [(line_features(t or "")[0][:TRAINING_LINES], bool(g)) for t, g in sample.select("text", "good").toPandas().itertuples(index=False)]
-    rows = [(x, g) for x, g in rows if len(x)]
+    texts = [(line_features(t or "")[0], bool(g)) for t, g in sample.select("text", "good").toPandas().itertuples(index=False)]
+    rows = [(x[a : a + TRAINING_LINES], g, len(x)) for x, g in texts for a in range(0, len(x), TRAINING_LINES)]
     weights, moves = np.zeros(FEATURES), np.zeros((2, 2))
     if not rows:
         return weights, moves
-    lengths = np.array([len(x) for x, _ in rows])
+    lengths, whole = np.array([(len(x), n) for x, _, n in rows]).T
     x = np.zeros((len(rows), lengths.max(), FEATURES))
-    for k, (lines, _) in enumerate(rows):
+    for k, (lines, _, _) in enumerate(rows):
         x[k, : len(lines)] = lines
     live = np.arange(lengths.max()) < lengths[:, None]
-    good = np.array([g for _, g in rows])
+    good = np.array([g for _, g, _ in rows])
+    n_good, n_bad = (sum(len(x) > 0 and g == label for x, g in texts) for label in (True, False))
     # Both labels weigh the same in total.
-    share = np.where(good, 0.5 / max(good.sum(), 1), 0.5 / max((~good).sum(), 1)) / lengths
+    share = np.where(good, 0.5 / max(n_good, 1), 0.5 / max(n_bad, 1)) / whole
     label = np.stack([~good, good], axis=1).astype(float)
     for _ in range(steps):
         emit = np.stack([np.zeros(live.shape), x @ weights], axis=2)

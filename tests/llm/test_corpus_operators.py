@@ -202,6 +202,13 @@ def test_quality_model_tells_symbols_from_prose(spark):
     assert lines.content_share(prose, *field) == 1 and lines.content_share(junk, *field) == 0 and lines.content_share("", *field) == 0
 
 
+def test_the_end_of_a_long_text_teaches(spark):
+    prose, junk = "This is a line of plain words that ends well.\n", "buy### now%%% cheap$$$ stuff***\n"
+    sample = spark.createDataFrame([(prose * 80, True)] * 20 + [(prose * 40 + junk * 40, False)] * 20, "text string, good boolean")
+    field = lines.train_field(sample)
+    assert lines.content_share(prose, *field) == 1 and lines.content_share(junk, *field) == 0
+
+
 def test_disguised_words_are_restored_and_scored(spark, data_dir):
     tables = f"{data_dir}/sf0.1"
     documents = spark.read.parquet(f"{tables}/documents.parquet")
