@@ -7,11 +7,13 @@ tables, applies one operator to a whole table and returns its rows.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dualmode.llm import bpe, langid, lengths, lines, mixing, perplexity, simhash, suffixes, toxicity, vectors
+from dualmode.llm import bpe, codes, langid, lengths, lines, merkle, mixing, perplexity, simhash, suffixes, toxicity, vectors, webpages
+from dualmode.llm.stored import stored
 from dualmode.llm.text import held_out, id_fold
 from dualmode.sources.tables import read_table
 from dualmode.work import checkpoint_root
@@ -118,3 +120,43 @@ def content_quality(spark: SparkSession, tables_dir: str, sample_rows: int = 200
 def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``vec_id, n_links, component_id, kept``: vectors linked by a cosine of at least 0.9."""
     return vectors.near_vectors(read_table(spark, tables_dir, "embeddings"), least=0.9)
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``page_id, url, text, n_chars``: the main text of every web page."""
+    pages = webpages.with_main_text(read_table(spark, tables_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's digest, its tree's and the manifest's root, its proof, and whether its text still verifies.
+
+    To show that changes are found, a fifth of the documents is verified with
+    its capital letters A to Z made small.
+    """
+    text, changed = F.col("text"), F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    claimed = F.when(id_fold("doc_id", 5) == 0, merkle.digest_of(*fields, changed))
+    leaves = read_table(spark, tables_dir, "documents").select(
+        F.col("source").alias("tree"), F.struct("doc_id", claimed.alias("claimed")).alias("item"), merkle.digest_of(*fields, text).alias("digest")
+    )
+    manifest = merkle.build_manifest(leaves)
+    root = F.lit(manifest.root)
+    return merkle.manifest_proofs(manifest).select(
+        "item.doc_id",
+        "leaf",
+        "subroot",
+        root.alias("root"),
+        F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        merkle.folded(F.coalesce("item.claimed", "leaf"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``vec_id, code, error, label_error, codebooks_sha256``: eight bytes for each vector, and what they lose by label."""
+    coded, books = codes.with_codes(read_table(spark, tables_dir, "embeddings"), "embedding", "vec_id")
+    coded = coded.select("row.vec_id", "row.label", F.lower(F.hex("code")).alias("code"), "error")
+    by_label = stored(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    return coded.join(by_label, coded["label"].eqNullSafe(by_label["label"])).select(
+        "vec_id", "code", "error", "label_error", F.lit(books and books.digest()).alias("codebooks_sha256")
+    )
