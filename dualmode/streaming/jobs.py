@@ -20,7 +20,7 @@ from dualmode.operators.counts import distinct_pass_values, filter_threshold
 from dualmode.operators.files import per_file_counts
 from dualmode.operators.parse import classify_lines, valid_records
 from dualmode.sources.keyed import SnapshotTable
-from dualmode.sources.sinks import emit_rows
+from dualmode.sources.sinks import emit_rows, write_batch_lines
 from dualmode.streaming.runner import AVAILABLE_NOW, batch_writer, run_as_stream, start_stream, write_batch
 
 #: Rows of the per-batch key counts.
@@ -55,15 +55,17 @@ def start_per_batch_key_counts(
     threshold: int = DEFAULT_THRESHOLD,
     trigger: str | None = AVAILABLE_NOW,
     emit: Callable[[int, Iterable[str]], None] | None = None,
+    lines_dir: str | None = None,
 ) -> StreamingQuery:
     """Count passing lines per file and key in each micro-batch, with no carry-over.
 
     Each batch's rows go to ``out_dir/batch_id=<n>`` (replaced on a retry)
     and are emitted as tuple-text lines by the executors that hold them:
     ``emit(batch_id, lines)`` is called once per partition (printing is the
-    default).
+    default). With ``lines_dir``, the lines are written there under the batch id
+    instead.
     """
-    handler = per_batch_key_counts_handler(out_dir, threshold=threshold, emit=emit)
+    handler = per_batch_key_counts_handler(out_dir, threshold=threshold, emit=emit, lines_dir=lines_dir)
     return start_stream(lines_stream, handler, checkpoint, trigger=trigger)
 
 
@@ -72,11 +74,14 @@ def per_batch_key_counts_handler(
     *,
     threshold: int = DEFAULT_THRESHOLD,
     emit: Callable[[int, Iterable[str]], None] | None = None,
+    lines_dir: str | None = None,
 ):
     """The micro-batch handler of ``start_per_batch_key_counts``."""
 
     def emit_batch(result: DataFrame, batch_id: int) -> None:
-        if emit is None:
+        if lines_dir is not None:
+            write_batch_lines(result.select("key", "cnt"), lines_dir, batch_id)
+        elif emit is None:
             emit_rows(result.select("key", "cnt"))
         else:
             emit_rows(result.select("key", "cnt"), functools.partial(emit, batch_id))

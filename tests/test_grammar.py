@@ -6,6 +6,7 @@ Every line below is made up for the tests, malformed ones included.
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
 
 import pytest
 from hypothesis import given, settings
@@ -127,16 +128,13 @@ def test_tuple_text_examples(spark):
         assert (r.k2, r.c2) == (r.key, r.cnt)
 
 
-# Keys drawn from printable characters plus the escaped controls, where the
-# format must equal how Python prints a (str, int) tuple.
-_printable = st.characters(
-    blacklist_categories=("Cc", "Cs", "Zl", "Zp", "Co", "Cn", "Zs", "Cf"),
-    whitelist_characters=" \t\n\r'\"\\",
-)
+# Keys of any characters that both Java's and Python's Unicode tables have known for long,
+# where the format must equal how Python prints a (str, int) tuple.
+_known = st.characters(exclude_categories=("Cs",)).filter(lambda c: unicodedata.ucd_3_2_0.category(c) != "Cn")
 
 
 @settings(max_examples=25, deadline=None)
-@given(st.lists(st.text(_printable, max_size=12), min_size=1, max_size=20, unique=True))
+@given(st.lists(st.text(_known, max_size=12), min_size=1, max_size=20, unique=True))
 def test_tuple_text_matches_python_printing(spark, keys):
     rows = _tuple_rows(spark, keys).collect()
     for r in rows:
@@ -144,6 +142,13 @@ def test_tuple_text_matches_python_printing(spark, keys):
         assert (r.k2, r.c2) == (r.key, r.cnt)
 
 
+def test_unseen_characters_are_escaped_and_read_back(spark):
+    keys = ["\x7f", "\xa0", "\ufeffA", "\x01", "\u2028", "\U000e0001", "\U0001f600", "\\x41", "\ue000 \\"]
+    rows = _tuple_rows(spark, keys).collect()
+    assert [r.line for r in rows][:3] == [r"('\x7f', 0)", r"('\xa0', 1)", r"('\ufeffA', 2)"]
+    assert [(r.line, r.k2) for r in rows] == [(repr((r.key, r.cnt)), r.key) for r in rows]
+
+
 def test_null_key_prints_none(spark):
     df = spark.createDataFrame([(None, 3)], "key string, cnt long")
     r = df.select(tuple_text("key", "cnt").alias("l")).select("l", parse_tuple_count("l").alias("c")).first()

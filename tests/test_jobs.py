@@ -115,6 +115,27 @@ def test_stream_emits_tuple_lines_on_executors(spark, scratch):
     assert got == {("b0", "('red', 1)"), ("b0", "('blue', 2)"), ("b1", "('red', 1)"), ("b1", "('green', 1)")}
 
 
+def test_lines_of_a_running_stream_are_written_by_batch(spark, scratch):
+    land, out, ckpt, lines = (os.path.join(scratch, n) for n in ("in", "out", "ckpt", "lines"))
+    _land(land, [CHUNK0])
+    query = J.start_per_batch_key_counts(stream_text_lines(spark, land, max_files=1), out, ckpt, trigger=None, lines_dir=lines)
+    try:
+        query.processAllAvailable()
+        write_files(land, {"later.csv": CHUNK1})
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {(r.batch_id, r.value) for r in spark.read.text(lines).collect()}
+    assert got == {(0, "('red', 1)"), (0, "('blue', 2)"), (1, "('red', 1)"), (1, "('green', 1)")}
+
+
+def test_quarantine_names_files_by_their_number(spark, scratch):
+    land, q = os.path.join(scratch, "in"), os.path.join(scratch, "q")
+    write_files(land, {"2031/17-a.csv": "broken\n", "2031/x.csv": "\n"})
+    run_batch_key_counts(spark, land, os.path.join(scratch, "out"), strict=False, quarantine_dir=q, file_id_pattern=r"/([0-9]+)-[^/]*$")
+    assert {(r.file_id, r.line_no, r.line, r.reason) for r in spark.read.parquet(q).collect()} == {(17, 1, "broken", "short"), (None, 1, "", "empty")}
+
+
 def test_reconcile_finds_missing_and_repeated_files(spark, scratch):
     land = os.path.join(scratch, "in")
     _land(land, [CHUNK0, CHUNK1])
