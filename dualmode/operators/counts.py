@@ -190,3 +190,30 @@ def distinct_pass_values(records: DataFrame, threshold: int = DEFAULT_THRESHOLD,
         .groupBy(*groups)
         .agg(F.count_distinct("val").alias("n_vals"))
     )
+
+
+def count_cube(records: DataFrame, by: dict[str, str]) -> DataFrame:
+    """Records counted by every combination of columns, from all of them to none, in one pass.
+
+    ``by`` maps each column to the name of its flag. A flag is true where its
+    column is added up and therefore null; a null that was counted on its own has
+    a false flag. Records are counted by all columns first, so that only counts
+    are repeated for the levels above.
+    """
+    counted = records.groupBy(*by).agg(F.count(F.lit(1)).alias("cnt"))
+    flags = [(F.grouping(c) == 1).alias(flag) for c, flag in by.items()]
+    named = [name for c, flag in by.items() for name in (flag, c)]
+    return counted.cube(*by).agg(F.sum("cnt").cast("bigint").alias("cnt"), *flags).select(*named, "cnt").where("cnt > 0")
+
+
+def multiset_difference(a: DataFrame, b: DataFrame, n_a: str = "n_a", n_b: str = "n_b") -> DataFrame:
+    """Rows that two tables of the same columns hold in different numbers, with both numbers.
+
+    Repeats count, and so do rows that only one side has. One shuffle of counts serves both sides.
+    """
+    sides = a.select("*", F.lit(1).alias(n_a), F.lit(0).alias(n_b)).unionByName(b.select("*", F.lit(0).alias(n_a), F.lit(1).alias(n_b)))
+    return (
+        sides.groupBy(*a.columns)
+        .agg(F.sum(n_a).cast("bigint").alias(n_a), F.sum(n_b).cast("bigint").alias(n_b))
+        .where(F.col(n_a) != F.col(n_b))
+    )
