@@ -11,15 +11,16 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import log
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dualmode.llm.stored import stored
 from dualmode.llm.text import char_grams, gram_slot
 
 SLOTS = 1 << 18
@@ -123,34 +124,62 @@ class Restorer:
         return words | {w[:n] + "-" for w in words for n in STEMS if len(w) > n}
 
 
-def train_markers(sample: DataFrame, counts: np.ndarray, weight: float = 10.0, support: int = 3) -> dict[str, float]:
-    """A few features that give toxic documents away, with the share of toxic documents among theirs.
+def _map_features(spark: SparkSession, counts: np.ndarray, collect: Callable[[Iterator[tuple[set[str], int]]], Iterator[pa.RecordBatch]]):
+    """A function for ``mapInArrow`` that hands ``collect`` the features and the label of each text."""
+    shared = spark.sparkContext.broadcast(counts)
 
-    ``sample`` has ``text`` and ``toxic`` and is collected; its size is the
-    caller's bound. Equal texts count once. Each share is drawn towards the
-    base rate as by ``weight`` more documents. Features are chosen one by one,
-    each for the toxic documents that no earlier one explains, so that the
-    chance words of much-copied documents stay out. The empty feature holds
-    the base rate.
-    """
-    rows = sample.select("text", "toxic").distinct().toPandas()
-    base = float(rows["toxic"].mean()) if len(rows) else 0.0
-    restorer, seen, toxic, texts = Restorer(counts), Counter(), Counter(), []
-    for text, label in zip(rows["text"], rows["toxic"]):
-        found = restorer.features(text or "")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        restorer = Restorer(shared.value)
+        return collect((restorer.features(t or ""), label) for batch in batches for t, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()))
+
+    return run
+
+
+def _count_features(texts: Iterator[tuple[set[str], int]]) -> Iterator[pa.RecordBatch]:
+    seen, toxic = Counter(), Counter()
+    for found, label in texts:
         seen.update(found)
         if label:
             toxic.update(found)
-            texts.append(found)
-    share = {f: (n + weight * base) / (seen[f] + weight) for f, n in toxic.items() if n >= support}
-    share = {f: s for f, s in share.items() if s >= max(0.5, base)}
-    texts = [found & share.keys() for found in texts]
+    yield pa.RecordBatch.from_pydict({"feature": pa.array(seen, pa.string()), "seen": pa.array(seen.values(), pa.int64()), "toxic": pa.array([toxic[f] for f in seen], pa.int64())})
+
+
+def train_markers(sample: DataFrame, counts: np.ndarray, weight: float = 10.0, support: int = 3) -> dict[str, float]:
+    """A few features that give toxic documents away, with the share of toxic documents among theirs.
+
+    ``sample`` has ``text`` and ``toxic``. Equal texts count once. Each share is
+    drawn towards the base rate as by ``weight`` more documents. Features are
+    chosen one by one, each for the toxic documents that no earlier one explains,
+    so that the chance words of much-copied documents stay out. The empty feature
+    holds the base rate. Spark counts the features; the driver sees only those
+    that most of their documents make toxic, and for each toxic document which of
+    them it has, so the size of the sample bounds what it gathers.
+    """
+    spark = sample.sparkSession
+    rows = stored(sample.select("text", F.col("toxic").cast("int").alias("toxic")).distinct(), "labelled-texts")
+    base = rows.agg(F.avg("toxic")).first()[0] or 0.0
+    share = (F.col("toxic") + weight * base) / (F.col("seen") + weight)
+    counted = (
+        rows.mapInArrow(_map_features(spark, counts, _count_features), "feature string, seen long, toxic long")
+        .groupBy("feature")
+        .agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
+        .withColumn("share", share)
+        .where((F.col("toxic") >= support) & (F.col("share") >= max(0.5, base)))
+    )
+    known = {r["feature"]: r for r in counted.collect()}
+    names = frozenset(known)
+
+    def own_features(texts: Iterator[tuple[set[str], int]]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_pydict({"found": pa.array([sorted(found & names) for found, _ in texts], pa.list_(pa.string()))})
+
+    explained = rows.where("toxic = 1").mapInArrow(_map_features(spark, counts, own_features), "found array<string>")
+    texts = [set(r["found"]) for r in explained.where(F.size("found") > 0).collect()]
     left, markers = Counter(f for found in texts for f in found), {"": base}
     while left:
-        best = max(left, key=lambda f: (left[f] - 4 * (seen[f] - toxic[f]), share[f], f))
+        best = max(left, key=lambda f: (left[f] - 4 * (known[f]["seen"] - known[f]["toxic"]), known[f]["share"], f))
         if left[best] < support:
             break
-        markers[best] = share[best]
+        markers[best] = known[best]["share"]
         for found in [t for t in texts if best in t]:
             left.subtract(found)
         texts = [t for t in texts if best not in t]
