@@ -34,7 +34,7 @@ SPLIT_PATTERN = (
 #: punctuation mark, so that fewer distinct words have to be encoded.
 WORD = re.compile(rf"[{SPACE}]*+(?:[^\W_]++(?=[,.;:!?)])|[^{SPACE}]++)|[{SPACE}]++")
 #: Characters encoded together, words that a task remembers before it starts anew, bytes of a long piece.
-BLOCK_CHARS, MEMORY, LONG = 1 << 20, 1 << 18, 64
+BLOCK_CHARS, MEMORY, LONG = 1 << 19, 1 << 17, 64
 NO_RANK = np.int64(1 << 40)
 SLICE_ROWS = 256
 

@@ -8,7 +8,6 @@ corpus size, so it is broadcast and each task scores its documents in numpy.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,7 +22,6 @@ from dualmode.llm.text import char_grams
 UNDETERMINED = "und"
 ORDERS = (1, 2, 3)
 SLOTS = 1 << 15
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -94,7 +92,7 @@ def identify_language(texts: list[str | None], model: LanguageModel) -> tuple[li
     names, score = [UNDETERMINED] * len(texts), np.zeros(len(texts))
     if not model.languages:
         return names, score
-    for i, j, slots, owner in _gram_slots([t if t and LETTER.search(t) else "" for t in texts]):
+    for i, j, slots, owner in _gram_slots([t if t and any(map(str.isalpha, t)) else "" for t in texts]):
         logs = np.stack([np.bincount(owner, row[slots], minlength=j - i) for row in model.log_prob], axis=1) + model.log_prior
         best = logs.argmax(axis=1)
         share = 1 / np.exp(np.minimum(logs - logs.max(axis=1, keepdims=True), 0)).sum(axis=1)

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from dualmode.llm.text import WORD_PATTERN
 from dualmode.work import checkpoint_root
 
+#: Words in a shard of a large mix, and the bounds of the number of shards.
+SHARD_WORDS, LEAST_SHARDS, MOST_SHARDS = 1 << 25, 64, 1 << 14
 BLOCK_WORDS = 1 << 14
 #: Blocks of all sources together, besides one for each source.
 MAX_BLOCKS = 1 << 16
@@ -63,6 +65,17 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+def source_sizes(documents: DataFrame, size: str, source: str = "source") -> list[tuple[str | None, int]]:
+    """Every source with its size, in code point order, null last."""
+    totals = documents.groupBy(F.col(source).cast("string").alias("source")).agg(F.sum(size).alias("size")).collect()
+    return sorted(((r["source"], int(r["size"] or 0)) for r in totals), key=lambda t: (t[0] is None, t[0] or ""))
+
+
+def shards_for(words: float) -> int:
+    """Shards for a mix of so many words, so that each stays within a task."""
+    return int(min(max(words // SHARD_WORDS, LEAST_SHARDS), MOST_SHARDS))
+
+
 def draw_mix(
     documents: DataFrame,
     size: str,
@@ -71,8 +84,9 @@ def draw_mix(
     weights: Sequence[float] = (5, 2, 1),
     share: float = 1.5,
     max_epochs: int = 2,
-    shards: int = 64,
+    shards: int = LEAST_SHARDS,
     seed: int = 17,
+    totals: list[tuple[str | None, int]] | None = None,
 ) -> DataFrame:
     """Each row of ``documents`` as ``row`` with what the mix takes of it.
 
@@ -82,20 +96,18 @@ def draw_mix(
     the columns that decide the random order; rows equal in them and in size
     are interchangeable. The last document of a source may be taken in part.
     Rows repeated exactly there are taken alike, which may pass the target.
+    ``totals`` saves counting the sources again where their sizes are known.
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
-    totals = sorted(
-        documents.groupBy(F.col(source).cast("string").alias("source")).agg(F.sum(size).alias("size")).collect(),
-        key=lambda r: (r.source is None, r.source or ""),
-    )
-    sizes = [int(r["size"] or 0) for r in totals]
+    totals = source_sizes(documents, size, source) if totals is None else totals
+    sizes = [s for _, s in totals]
     targets = source_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], share, max_epochs)
     blocks = [min(max(-(-s // BLOCK_WORDS), 1), MAX_BLOCKS // len(sizes) + 1) for s in sizes]
     draws = np.array([-(-t * b // max(s, 1)) for t, b, s in zip(targets, blocks, sizes)], np.int64)
     dealt = np.cumsum(split_quotas(draws, shards, np.random.default_rng(seed)), axis=0) if len(sizes) else np.zeros((shards, 0))
     plan = spark.createDataFrame(
-        [(r.source, s, t, b, dealt[:, i].tolist()) for i, (r, s, t, b) in enumerate(zip(totals, sizes, targets, blocks))],
+        [(name, s, t, b, dealt[:, i].tolist()) for i, ((name, s), t, b) in enumerate(zip(totals, targets, blocks))],
         "name string, source_size long, target double, blocks long, shard_ends array<long>",
     )
     rows = documents.select(
@@ -153,16 +165,18 @@ def draw_mix(
     )
 
 
-def mix_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", shards: int = 64, seed: int = 17, **mixing) -> DataFrame:
+def mix_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", shards: int | None = None, seed: int = 17, share: float = 1.5, **mixing) -> DataFrame:
     """The mixed corpus, with the columns of ``documents``: one row for each time that a document is drawn.
 
-    Rows lie in ``shards`` groups, each in random order. A document taken in
+    Rows lie in ``shards`` groups, by default as many as the mix needs, each in random order. A document taken in
     part keeps its first words. Texts without words count nothing and are not
     drawn; an empty table gives an empty mix.
     """
     content = F.col(text).cast("string")
     sized = documents.select(F.struct("*").alias("doc"), word_count(content).alias("size"), F.col(source).alias("source"), F.col(doc_id).alias("doc_id"), F.xxhash64(content).alias("text_key"))
-    drawn = draw_mix(sized, "size", identity=("doc_id", "text_key"), shards=shards, seed=seed, **mixing)
+    totals = source_sizes(sized, "size")
+    shards = shards or shards_for(share * sum(size for _, size in totals))
+    drawn = draw_mix(sized, "size", identity=("doc_id", "text_key"), shards=shards, seed=seed, share=share, totals=totals, **mixing)
     rows = drawn.select("row.doc", "row.size", "row.doc_id", F.posexplode("copies").alias("epoch", "copy"))
     body = F.col("doc")[text]
     leading = F.regexp_like(body, F.lit(f"^[{SPACE}]")).cast("int")

@@ -153,7 +153,8 @@ def keep_fluent(scored: DataFrame, trusted: str, lang: str = "lang", quantile: f
     """``scored`` with ``threshold`` and ``kept``: a perplexity no higher than most trusted texts of its language.
 
     ``trusted`` names a boolean column. A language without trusted texts takes
-    the threshold of all trusted texts. Texts without a perplexity are not kept.
+    the threshold of all trusted texts. Without any trusted text there is no
+    threshold, and every text with a perplexity is kept. Texts without a perplexity are not.
     """
     limit = F.percentile_approx(F.when(F.col(trusted), F.col("perplexity")), quantile, 1000)
     limits = scored.groupBy(F.col(lang).alias("of_lang")).agg(limit.alias("own"))
@@ -162,6 +163,6 @@ def keep_fluent(scored: DataFrame, trusted: str, lang: str = "lang", quantile: f
         scored.join(limits, F.col(lang).eqNullSafe(F.col("of_lang")), "left")
         .join(F.broadcast(overall))
         .withColumn("threshold", F.coalesce("own", "any"))
-        .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)))
+        .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.col("perplexity").isNotNull()))
         .drop("of_lang", "own", "any")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from dualmode.llm import bpe, codes, langid, lengths, lines, merkle, mixing, perplexity, simhash, suffixes, toxicity, vectors, webpages
 from dualmode.llm.stored import stored
 from dualmode.llm.text import held_out, id_fold
+from dualmode.operators.parse import computed_once
 from dualmode.sources.tables import read_table
 from dualmode.work import checkpoint_root
 
@@ -70,7 +71,7 @@ def token_totals_by_context_limit(spark: SparkSession, tables_dir: str, tokenize
     """Documents that fit and tokens that remain for every context limit; see ``lengths.context_totals``."""
     checkpoint_root(spark)
     count = bpe.token_count(spark, vocabulary_path(tokenizer_dir))
-    counted = read_table(spark, tables_dir, "documents").select(count(F.col("text")).alias("n_tokens"))
+    counted = computed_once(read_table(spark, tables_dir, "documents").select("text"), "n_tokens", count(F.col("text")))
     return lengths.context_totals(lengths.length_histogram(counted, "n_tokens").checkpoint())
 
 
@@ -94,13 +95,20 @@ def toxicity_scores(spark: SparkSession, tables_dir: str, sample_rows: int = 600
 
 
 def fluency_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``doc_id, lang, perplexity, threshold, kept``: trusted are documents labelled as of good quality."""
+    """``doc_id, lang, perplexity, threshold, kept``: trusted are documents labelled as of good quality.
+
+    The model learns from three quarters of the trusted texts. The others, which
+    it has not seen, set the thresholds, so that new texts are judged alike. Equal
+    texts fall on the same side.
+    """
     checkpoint_root(spark)
     good = read_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "text")
-    model = perplexity.train_model(documents.join(good, "doc_id", "left_semi"))
+    unseen = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "lang", "text", unseen.alias("unseen"))
+    model = perplexity.train_model(documents.where("NOT unseen").join(good, "doc_id", "left_semi"))
     scored = perplexity.with_perplexity(documents, model).join(good, "doc_id", "left").checkpoint()
-    return perplexity.keep_fluent(scored.withColumn("trusted", F.coalesce("trusted", F.lit(False))), "trusted").drop("trusted")
+    judged = perplexity.keep_fluent(scored.withColumn("judge", F.coalesce(F.col("trusted") & F.col("unseen"), F.lit(False))), "judge")
+    return judged.drop("trusted", "unseen", "judge")
 
 
 def content_quality(spark: SparkSession, tables_dir: str, sample_rows: int = 2000) -> DataFrame:
