@@ -3,9 +3,11 @@
 Distinct vectors are dealt into shards by hash. A task indexes one shard as a
 hierarchical navigable small-world graph and runs a block of all vectors
 through it. Searches widen their beam while it is full of matches, and for all
-queries when an audit against exact search misses too many; where no beam
-passes, the shard is searched exactly. Every match is verified by its cosine. Tasks return counts and a spanning forest of the
-links, never all pairs of a group.
+queries when an audit misses too many; where no beam passes, the shard is
+searched exactly. The audit asks for nodes that were turned away as far as a link
+allows, so it works however few links there are, and checks a sample of the
+queries against exact search. Every match is verified by its cosine. Tasks return
+counts and a spanning forest of the links, never all pairs of a group.
 """
 
 from __future__ import annotations
@@ -21,15 +23,17 @@ from dualmode.llm.components import connected_components
 from dualmode.work import checkpoint_root
 
 SHARDS, SHARD_ROWS = 8, 100_000
-LINKS, BATCH, STEP = 24, 256, 4
-AUDITED, RECALL, BLOCK = 64, 0.98, 64
+LINKS, BATCH, STEP = 16, 256, 4
+AUDITED, RECALL, BLOCK = 256, 0.98, 64
+#: Error of a cosine in single precision, which the graph works with.
+ROUGH = 1e-5
 
 
 class SmallWorld:
     """Layers of a small-world graph over unit vectors; each layer has a sixteenth of the nodes below."""
 
     def __init__(self, vectors: np.ndarray, seed: int = 5) -> None:
-        self.vectors = vectors
+        self.exact, self.vectors = vectors, vectors.astype(np.float32)
         order = np.random.default_rng(seed).permutation(len(vectors))
         sizes = [len(vectors)]
         while sizes[-1] > 4 * BATCH:
@@ -138,54 +142,64 @@ def exact_matches(nodes: np.ndarray, queries: np.ndarray, least: float) -> Itera
 
 def matches(graph: SmallWorld, queries: np.ndarray, least: float, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Query and node of every match found, by blocks; full beams are widened until comparing with all nodes is cheaper."""
-    waiting = np.arange(len(queries))
+    waiting, rough = np.arange(len(queries)), queries.astype(np.float32)
     while len(waiting) and width * LINKS < len(graph.vectors):
         full = []
         for a in range(0, len(waiting), BATCH):
             part = waiting[a : a + BATCH]
-            ids, near = graph.search(queries[part], width)
-            hit = (near >= least) & (ids >= 0)
+            ids, near = graph.search(rough[part], width)
+            hit = (near >= least - ROUGH) & (ids >= 0)
             more = hit.all(axis=1)
             row, column = np.nonzero(hit & ~more[:, None])
-            yield part[row], ids[row, column]
+            row, node = part[row], ids[row, column]
+            true = np.einsum("ij,ij->i", queries[row], graph.exact[node]) >= least
+            yield row[true], node[true]
             full.append(part[more])
         waiting, width = np.concatenate(full), 2 * width
-    for row, node in exact_matches(graph.vectors, queries[waiting], least):
+    for row, node in exact_matches(graph.exact, queries[waiting], least):
         yield waiting[row], node
 
 
+def turned_away(nodes: np.ndarray, least: float, rng: np.random.Generator) -> np.ndarray:
+    """For each node, a unit vector in a random direction whose cosine with it is just enough for a link."""
+    aside = rng.normal(size=nodes.shape)
+    aside -= np.einsum("ij,ij->i", aside, nodes)[:, None] * nodes
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    cosine = min(least + 1e-3, 1.0)
+    return cosine * nodes + np.sqrt(1 - cosine**2) * aside
+
+
 def audited_matches(nodes: np.ndarray, queries: np.ndarray, own: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Matches with the first beam width whose recall passes, or exact ones.
+    """Matches with the first beam width that passes both audits, or exact ones if none does.
 
     ``own`` is the place of each query among the nodes (-1: none); a vector's
-    match with itself proves nothing. The audit grows until it holds enough
-    queries with other matches, each weighed by the inverse of their number,
-    so that a large group of near copies counts like a single vector. Where it
-    would take a quarter of the queries, all are searched exactly.
+    match with itself proves nothing. Of the sampled queries with other matches,
+    each is weighed by the inverse of their number too, so that a large group of
+    near copies can't hide what single vectors miss.
     """
+    width = 16
+    if width * LINKS >= len(nodes):
+        return exact_matches(nodes, queries, least)
 
-    def others(asked: np.ndarray, found: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    def others(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         n = np.zeros(len(asked), np.int64)
         for row, node in found:
             n += np.bincount(row[node != own[asked[row]]], minlength=len(asked))
         return n
 
-    order = np.random.default_rng(5).permutation(len(queries))
-    sample, wanted, weight, at = [], [], 0.0, 0
-    while weight < AUDITED:
-        if 4 * at >= len(queries):
-            return exact_matches(nodes, queries, least)
-        asked = order[at : at + BLOCK]
-        n = others(asked, exact_matches(nodes, queries[asked], least))
-        sample.append(asked[n > 0])
-        wanted.append(n[n > 0])
-        weight += (1 / n[n > 0]).sum()
-        at += BLOCK
-    asked, n = np.concatenate(sample), np.concatenate(wanted)
-    graph, width = SmallWorld(nodes), 16
+    rng = np.random.default_rng(5)
+    sources = rng.permutation(len(nodes))[:AUDITED]
+    planted = turned_away(nodes[sources], least, rng)
+    asked = rng.permutation(len(queries))[:AUDITED]
+    wanted = others(exact_matches(nodes, queries[asked], least))
+    asked, wanted = asked[wanted > 0], wanted[wanted > 0]
+    graph = SmallWorld(nodes)
     while width * LINKS < len(nodes):
-        recall = others(asked, matches(graph, queries[asked], least, width)) / n
-        if min(recall.mean(), np.average(recall, weights=1 / n)) >= RECALL:
+        recall = [sum(int((node == sources[row]).sum()) for row, node in matches(graph, planted, least, width)) / len(sources)]
+        if len(asked):
+            share = others(matches(graph, queries[asked], least, width)) / wanted
+            recall += [share.mean(), np.average(share, weights=1 / wanted)]
+        if min(recall) >= RECALL:
             return matches(graph, queries, least, width)
         width *= 2
     return exact_matches(nodes, queries, least)
