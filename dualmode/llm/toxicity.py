@@ -37,6 +37,8 @@ APART = re.compile(rf"(?<![^\W_])(?:[^\W_]|[{SIGNS}])([ ._\-])(?:[^\W_]|[{SIGNS}
 SUSPICIOUS = re.compile(rf"[{SIGNS}]|(.)\1\1")
 RUN = re.compile(r"(.)\1*", re.DOTALL)
 STEMS = (4, 5, 6)
+#: Toxic documents that a marker has to explain for each other document that has it.
+FALSE_COST = 4
 MEMORY = 1 << 18
 
 
@@ -164,26 +166,29 @@ def train_markers(sample: DataFrame, counts: np.ndarray, weight: float = 10.0, s
         .groupBy("feature")
         .agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
         .withColumn("share", share)
-        .where((F.col("toxic") >= support) & (F.col("share") >= max(0.5, base)))
+        .where((F.col("toxic") >= support) & (F.col("share") >= max(0.5, base)) & (F.col("toxic") > FALSE_COST * (F.col("seen") - F.col("toxic"))))
+        .orderBy("feature")
+        .toPandas()
     )
-    known = {r["feature"]: r for r in counted.collect()}
-    names = frozenset(known)
+    place = {name: i for i, name in enumerate(counted["feature"])}
 
     def own_features(texts: Iterator[tuple[set[str], int]]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_pydict({"found": pa.array([sorted(found & names) for found, _ in texts], pa.list_(pa.string()))})
-
-    explained = rows.where("toxic = 1").mapInArrow(_map_features(spark, counts, own_features), "found array<string>")
-    texts = [set(r["found"]) for r in explained.where(F.size("found") > 0).collect()]
-    left, markers = Counter(f for found in texts for f in found), {"": base}
-    while left:
-        best = max(left, key=lambda f: (left[f] - 4 * (known[f]["seen"] - known[f]["toxic"]), known[f]["share"], f))
+        for text, (found, _) in enumerate(texts):
+            own = [place[f] for f in found if f in place]
+            yield pa.RecordBatch.from_pydict({"text": pa.array([text] * len(own), pa.int64()), "feature": pa.array(own, pa.int64())})
+
+    explained = rows.where("toxic = 1").mapInArrow(_map_features(spark, counts, own_features), "text long, feature long")
+    links = explained.select((F.spark_partition_id() * F.lit(1 << 40) + F.col("text")).alias("text"), "feature").toPandas()
+    text, feature = links["text"].to_numpy(), links["feature"].to_numpy()
+    wrong, share, markers = (counted["seen"] - counted["toxic"]).to_numpy(), counted["share"].to_numpy(), {"": base}
+    while len(text):
+        left = np.bincount(feature, minlength=len(place))
+        best = np.lexsort((share, left - FALSE_COST * wrong, left > 0))[-1]
         if left[best] < support:
             break
-        markers[best] = known[best]["share"]
-        for found in [t for t in texts if best in t]:
-            left.subtract(found)
-        texts = [t for t in texts if best not in t]
-        del left[best]
+        markers[counted["feature"][best]] = float(share[best])
+        rest = ~np.isin(text, text[feature == best])
+        text, feature = text[rest], feature[rest]
     return markers
 
 

@@ -33,7 +33,7 @@ class SmallWorld:
     """Layers of a small-world graph over unit vectors; each layer has a sixteenth of the nodes below."""
 
     def __init__(self, vectors: np.ndarray, seed: int = 5) -> None:
-        self.exact, self.vectors = vectors, vectors.astype(np.float32)
+        self.vectors, self.rough = vectors, vectors.astype(np.float32)
         order = np.random.default_rng(seed).permutation(len(vectors))
         sizes = [len(vectors)]
         while sizes[-1] > 4 * BATCH:
@@ -51,7 +51,7 @@ class SmallWorld:
         self._join(links, nodes[:done], np.tile(nodes[:done], (done, 1)))
         while done < len(nodes):
             new = nodes[done : done + min(BATCH, done)]
-            found, _ = self.search(self.vectors[new], 2 * LINKS)
+            found, _ = self.search(self.rough[new], 2 * LINKS)
             peers = np.tile(new, (len(new), 1))
             self._join(links, new, np.concatenate([found, peers], axis=1))
             done += len(new)
@@ -63,7 +63,7 @@ class SmallWorld:
         source, target = source[target >= 0], target[target >= 0]
         if not len(source):
             return
-        near = np.einsum("ij,ij->i", self.vectors[source], self.vectors[target])
+        near = np.einsum("ij,ij->i", self.rough[source], self.rough[target])
         order = np.lexsort((-near, target))
         source, target = source[order], target[order]
         first = np.flatnonzero(np.append(True, target[1:] != target[:-1]))
@@ -77,7 +77,7 @@ class SmallWorld:
 
     def _choose(self, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """Up to LINKS candidates of each node: those nearer to it than to a chosen one, then the nearest others."""
-        near = np.einsum("id,ijd->ij", self.vectors[nodes], self.vectors[candidates])
+        near = np.einsum("id,ijd->ij", self.rough[nodes], self.rough[candidates])
         near[(candidates < 0) | (candidates == nodes[:, None])] = -9
         top = np.argsort(-near, axis=1, kind="stable")[:, : 2 * LINKS]
         ids, near = np.take_along_axis(candidates, top, 1), np.take_along_axis(near, top, 1)
@@ -86,7 +86,7 @@ class SmallWorld:
         in_order = np.take_along_axis(ids, order, 1)
         np.put_along_axis(again, order[:, 1:], in_order[:, 1:] == in_order[:, :-1], 1)
         near[again] = -9
-        among = self.vectors[ids]
+        among = self.rough[ids]
         among = among @ among.transpose(0, 2, 1)
         kept = np.zeros(ids.shape, bool)
         for c in range(ids.shape[1]):
@@ -109,7 +109,7 @@ class SmallWorld:
         seen[:, -1] = True
         ids = np.full((len(queries), max(width, start.shape[1])), -1)
         ids[:, : start.shape[1]] = start
-        near = np.where(ids >= 0, np.einsum("id,ijd->ij", queries, self.vectors[ids]), -9)
+        near = np.where(ids >= 0, np.einsum("id,ijd->ij", queries, self.rough[ids]), -9)
         seen[rows, ids] = True
         open_ = ids >= 0
         active = np.arange(len(queries))
@@ -122,7 +122,7 @@ class SmallWorld:
             following.sort(axis=1)
             following[:, 1:][following[:, 1:] == following[:, :-1]] = -1
             seen[active[:, None], following] = True
-            fresh = np.where(following >= 0, np.einsum("id,ijd->ij", queries[active], self.vectors[following]), -9)
+            fresh = np.where(following >= 0, np.einsum("id,ijd->ij", queries[active], self.rough[following]), -9)
             all_near = np.concatenate([near[active], fresh], axis=1)
             best = np.argpartition(-all_near, width - 1, axis=1)[:, : ids.shape[1]]
             near[active] = np.take_along_axis(all_near, best, 1)
@@ -152,11 +152,11 @@ def matches(graph: SmallWorld, queries: np.ndarray, least: float, width: int) ->
             more = hit.all(axis=1)
             row, column = np.nonzero(hit & ~more[:, None])
             row, node = part[row], ids[row, column]
-            true = np.einsum("ij,ij->i", queries[row], graph.exact[node]) >= least
+            true = np.einsum("ij,ij->i", queries[row], graph.vectors[node]) >= least
             yield row[true], node[true]
             full.append(part[more])
         waiting, width = np.concatenate(full), 2 * width
-    for row, node in exact_matches(graph.exact, queries[waiting], least):
+    for row, node in exact_matches(graph.vectors, queries[waiting], least):
         yield waiting[row], node
 
 
