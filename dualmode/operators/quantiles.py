@@ -4,8 +4,8 @@ The exact quantile first counts each distinct ``(key, val)`` pair, so a hot
 key costs one row per distinct value instead of one row per line; running
 counts over those pairs, computed per range partition and offset by the
 earlier partitions, then locate the value at 1-based position
-``ceil(q * n)``. The approximate form uses Spark's mergeable quantile
-sketch, one bounded-size buffer per key and partition.
+``ceil(q * n)``. The approximate form uses a mergeable quantile sketch, one
+bounded-size buffer per key and partition.
 """
 
 from __future__ import annotations
@@ -63,10 +63,10 @@ def exact_quantiles_by_key(records: DataFrame, qs: Sequence[float] = DEFAULT_QUA
     return ranked.groupBy("key").agg(*aggs)
 
 
-def approx_quantiles_by_key(
-    records: DataFrame, qs: Sequence[float] = DEFAULT_QUANTILES, accuracy: int = 10_000
-) -> DataFrame:
-    """Per key, values within rank error ``n / accuracy`` of each quantile ``q``."""
-    arr = F.percentile_approx("val", list(qs), accuracy)
-    out = records.groupBy("key").agg(arr.alias("_qs"))
-    return out.select("key", *[F.col("_qs")[i].cast("bigint").alias(_label(q)) for i, q in enumerate(qs)])
+def approx_quantiles_by_key(records: DataFrame, qs: Sequence[float] = DEFAULT_QUANTILES, k: int = 2000) -> DataFrame:
+    """Per key, one of its values within a small rank error of each quantile ``q``: about 0.2% for ``k`` = 2000.
+
+    The sketch keeps whole numbers, so that large values come back unchanged.
+    """
+    out = records.groupBy("key").agg(F.kll_sketch_agg_bigint("val", F.lit(k)).alias("_sketch"))
+    return out.select("key", *[F.kll_sketch_get_quantile_bigint("_sketch", F.lit(q)).alias(_label(q)) for q in qs])

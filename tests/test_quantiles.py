@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 
-from dualmode.operators.quantiles import exact_quantiles_by_key
+from dualmode.operators.quantiles import approx_quantiles_by_key, exact_quantiles_by_key
 
 
 def test_exact_quantiles_with_a_hot_key(spark):
@@ -25,3 +25,13 @@ def test_exact_quantiles_with_a_hot_key(spark):
         n = len(vals)
         want[k] = tuple(vals[math.ceil(q * n) - 1] for q in (0.5, 0.9, 0.99))
     assert got == want
+
+
+def test_approximate_quantiles_are_values_of_the_key(spark):
+    big = 2**53 + 1  # not a double
+    rows = [("big", big)] + [("many", v * v) for v in range(20_000)]
+    got = {r.key: r for r in approx_quantiles_by_key(spark.createDataFrame(rows, "key string, val long")).collect()}
+    assert got["big"].q50 == got["big"].q99 == big
+    for q, found in ((0.5, got["many"].q50), (0.9, got["many"].q90), (0.99, got["many"].q99)):
+        root = math.isqrt(found)
+        assert root * root == found and abs(root + 1 - math.ceil(q * 20_000)) <= 200
