@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dualmode.functions.time import utc_date
-from dualmode.operators.files import confirm_copies, file_fingerprints, likely_copies
+from dualmode.operators.files import confirm_copies, content_fingerprints, likely_copies
 from dualmode.operators.parse import classify_lines, valid_records, with_event_time
 from dualmode.operators.readings import first_deliveries
 from dualmode.streaming.runner import read_batches, write_batch
@@ -46,7 +46,7 @@ def refresh_clean_records(spark: SparkSession, root: str, day: int, lines: DataF
     parsed = with_event_time(classify_lines(new_lines)).select(
         F.lit("line").alias("source"), F.col("line_id").alias("id"), F.when(F.col("valid"), F.col("ts")).alias("ts"), "key", "val", F.col("valid").alias("usable")
     )
-    stored = read_batches(spark, f"{root}/records", ROWS_SCHEMA)
+    stored = read_batches(spark, f"{root}/records", ROWS_SCHEMA, as_declared=True)
     seen = stored.where((F.col("source") == "reading") & (F.col("batch_id") < day)).select(F.col("id").alias("reading_id"))
     typed = first_deliveries(readings.where(today).select("reading_id", "ts", "key", "val", "arrived_at")).join(seen, "reading_id", "left_anti")
     typed = typed.select(
@@ -61,8 +61,8 @@ def refresh_clean_records(spark: SparkSession, root: str, day: int, lines: DataF
 
 def _copies_of(spark: SparkSession, root: str, day: int, new_lines: DataFrame, lines: DataFrame) -> DataFrame | None:
     """Files of ``day`` that repeat an earlier file, or None. Fingerprints of all files are kept."""
-    write_batch(file_fingerprints(new_lines, new_lines.select("file_id", "arrived_at").distinct()), f"{root}/files", day)
-    known = read_batches(spark, f"{root}/files", _FILES_SCHEMA).where(F.col("batch_id") <= day)
+    write_batch(content_fingerprints(new_lines, "arrived_at"), f"{root}/files", day)
+    known = read_batches(spark, f"{root}/files", _FILES_SCHEMA, as_declared=True).where(F.col("batch_id") <= day)
     of_day = known.where(F.col("batch_id") == day)
     content = ["n", "s0", "s1", "s2", "s3"]
     pairs = likely_copies(known.join(of_day.select(*content), content, "left_semi")).join(of_day.select("file_id"), "file_id", "left_semi")
@@ -79,9 +79,9 @@ def _repairs(spark: SparkSession, root: str, day: int) -> DataFrame:
     its first correction. That follows from what is stored, so no list of repaired
     lines is needed.
     """
-    rows = read_batches(spark, f"{root}/records", ROWS_SCHEMA)
+    rows = read_batches(spark, f"{root}/records", ROWS_SCHEMA, as_declared=True)
     waiting = rows.where((F.col("source") == "line") & ~F.col("usable") & (F.col("batch_id") <= day)).select(F.col("id").alias("line_id"), F.col("batch_id").alias("since"))
-    fixes = read_batches(spark, f"{root}/fixes", _FIXES_SCHEMA).where(F.col("batch_id") <= day)
+    fixes = read_batches(spark, f"{root}/fixes", _FIXES_SCHEMA, as_declared=True).where(F.col("batch_id") <= day)
     first = F.min_by(F.struct("ts", "key", "val", "batch_id"), F.struct("arrived_at", "fix_id"))
     chosen = fixes.groupBy("line_id").agg(first.alias("fix")).join(waiting, "line_id")
     return chosen.where(F.greatest("since", "fix.batch_id") == day).select(
@@ -91,4 +91,4 @@ def _repairs(spark: SparkSession, root: str, day: int) -> DataFrame:
 
 def read_clean_records(spark: SparkSession, root: str) -> DataFrame:
     """The table as of its last refresh: ``source, id, ts, key, val``."""
-    return read_batches(spark, f"{root}/records", ROWS_SCHEMA).where("usable").select("source", "id", "ts", "key", "val")
+    return read_batches(spark, f"{root}/records", ROWS_SCHEMA, as_declared=True).where("usable").select("source", "id", "ts", "key", "val")

@@ -77,17 +77,18 @@ def write_batch(df: DataFrame, out_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_dir(out_dir, batch_id))
 
 
-def read_batches(spark: SparkSession, out_dir: str, schema: str | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, out_dir: str, schema: str | None = None, *, as_declared: bool = False) -> DataFrame:
     """All per-batch outputs under ``out_dir`` with their ``batch_id`` (BIGINT).
 
     ``schema`` (a DDL string of the batch rows) gives the empty result when
-    no batch has written anything yet.
+    no batch has written anything yet. ``as_declared`` takes the written files to
+    have exactly that schema, which saves a look into them.
     """
     if not path_exists(spark, out_dir):
         if schema is None:
             raise FileNotFoundError(out_dir)
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
-    df = spark.read.parquet(out_dir)
+    df = (spark.read.schema(schema) if as_declared else spark.read).parquet(out_dir)
     return df.withColumn("batch_id", df["batch_id"].cast("bigint"))
 
 
