@@ -122,7 +122,9 @@ def content_quality(spark: SparkSession, tables_dir: str, sample_rows: int = 200
         labelled.where("NOT good").orderBy("order", "doc_id").limit(sample_rows)
     )
     field = lines.train_field(documents.join(chosen, "doc_id").select("text", "good"))
-    return lines.with_quality(documents, field).select("doc_id", "quality.*")
+    return lines.with_quality(documents, field).select("doc_id", "quality.*").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "content"
+    )
 
 
 def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
