@@ -90,6 +90,11 @@ def test_repeated_text_is_cut(documents):
     assert cut.columns == documents.columns and cut.count() == documents.count()
 
 
+def test_repeated_text_shuffles_its_anchors_once(documents):
+    plan = suffixes.removal_report(documents)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(anchor") == 1
+
+
 def test_mix_meets_its_targets(documents):
     sized = documents.withColumn("size", mixing.word_count(F.col("text")))
     rows = mixing.draw_mix(sized, "size", identity=("doc_id", "text"), shards=5).select("row.source", "row.size", "source_size", "target", "copies").collect()
