@@ -282,3 +282,14 @@ def test_empty_landing_folder(spark, scratch):
     data = [f for f in os.listdir(out) if not f.startswith((".", "_"))]
     assert len(data) == 1
     assert _stream_counts(spark, land, os.path.join(scratch, "s"), ckpt).count() == 0
+
+
+def test_a_batch_of_one_file_is_counted_without_a_shuffle(spark, scratch):
+    write_files(f"{scratch}/in", {"a.txt": "t,A,60\nt,B,70\n", "b.txt": "t,A,80\n"})
+    plans = []
+
+    def keep_plan(batch, batch_id):
+        plans.append(J.file_key_counts(batch)._jdf.queryExecution().executedPlan().toString())
+
+    await_stream(start_stream(stream_text_lines(spark, f"{scratch}/in", max_files=1), keep_plan, f"{scratch}/checkpoint"))
+    assert len(plans) == 2 and not any("Exchange" in p for p in plans)
