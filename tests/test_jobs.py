@@ -293,3 +293,14 @@ def test_a_batch_of_one_file_is_counted_without_a_shuffle(spark, scratch):
 
     await_stream(start_stream(stream_text_lines(spark, f"{scratch}/in", max_files=1), keep_plan, f"{scratch}/checkpoint"))
     assert len(plans) == 2 and not any("Exchange" in p for p in plans)
+
+
+def test_many_files_of_a_batch_are_looked_up_by_few_tasks(spark, scratch):
+    write_files(f"{scratch}/in", {f"{i}.txt": f"t,A,{i}\n" for i in range(60)})
+    query = J.start_file_line_counts(stream_text_lines(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ckpt")
+    await_stream(query)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(j).stageIds]
+    tasks = [info.numTasks for s in stages if (info := tracker.getStageInfo(s))]
+    assert read_batches(spark, f"{scratch}/out").count() == 60
+    assert tasks and max(tasks) <= 2 * spark.sparkContext.defaultParallelism
