@@ -126,6 +126,7 @@ def test_tokens_equal_tiktoken_and_decode(spark, documents):
     texts = ["".join(rng.choices(parts, k=rng.choice([0, 1, 5, 60]))) for _ in range(500)] + ["a" * 3000]
     for text, ids in zip(texts, encoder.encode(texts)):
         assert ids.tolist() == known.encode_ordinary(text) and encoder.decode(ids.tolist()) == text.encode()
+        assert encoder.listed(ids) == ",".join(map(str, known.encode_ordinary(text)))
     rows = documents.select("text", F.col("text").alias("same")).transform(bpe.with_token_ids, vocabulary_path(), "same").collect()
     assert len(rows) == documents.count()
     assert all(r.token_ids == known.encode_ordinary(r.text or "") for r in rows)
