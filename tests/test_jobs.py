@@ -8,6 +8,7 @@ key that never passes.
 from __future__ import annotations
 
 import os
+import threading
 
 import pytest
 from conftest import write_files
@@ -19,7 +20,8 @@ from dualmode.plans.jobs import batch_key_counts, run_batch_key_counts
 from dualmode.sources.sinks import read_tuple_text
 from dualmode.sources.text import read_text_lines, scan_text_lines, stream_text_lines
 from dualmode.streaming import jobs as J
-from dualmode.streaming.runner import await_stream, batch_writer, read_batches, run_as_stream, start_stream
+from dualmode.streaming import runner
+from dualmode.streaming.runner import await_stream, batch_writer, read_batches, run_as_stream, start_stream, write_batch
 
 CHUNK0 = (
     "2030-01-01 00:00:01,red,51\n"
@@ -115,6 +117,31 @@ def test_stream_emits_tuple_lines_on_executors(spark, scratch):
     assert got == {("b0", "('red', 1)"), ("b0", "('blue', 2)"), ("b1", "('red', 1)"), ("b1", "('green', 1)")}
 
 
+def test_result_is_written_and_handed_over_at_the_same_time(spark, scratch, monkeypatch):
+    both, handed = threading.Barrier(2, timeout=60), []
+
+    def write(rows, out_dir, batch_id):
+        both.wait()
+        write_batch(rows, out_dir, batch_id)
+
+    def hand_over(rows, batch_id):
+        both.wait()
+        handed.append((batch_id, rows.count()))
+
+    monkeypatch.setattr(runner, "write_batch", write)
+    batch_writer(lambda b: b.where("id > 2"), scratch, hand_over)(spark.range(5), 7)
+    assert handed == [(7, 2)]
+    assert sorted(r.id for r in read_batches(spark, scratch).collect()) == [3, 4]
+
+
+def test_failed_hand_over_fails_the_batch(spark, scratch):
+    def hand_over(rows, batch_id):
+        raise ValueError("no receiver")
+
+    with pytest.raises(ValueError, match="no receiver"):
+        batch_writer(lambda b: b, scratch, hand_over)(spark.range(5), 0)
+
+
 def test_lines_of_a_running_stream_are_written_by_batch(spark, scratch):
     land, out, ckpt, lines = (os.path.join(scratch, n) for n in ("in", "out", "ckpt", "lines"))
     _land(land, [CHUNK0])
