@@ -142,6 +142,19 @@ def test_failed_hand_over_fails_the_batch(spark, scratch):
         batch_writer(lambda b: b, scratch, hand_over)(spark.range(5), 0)
 
 
+def test_lines_are_parsed_by_one_plan_for_all_batches(spark, scratch, monkeypatch):
+    land = os.path.join(scratch, "in")
+    _land(land, [CHUNK0, CHUNK1])
+    planned = []
+    for name in ("valid_records", "classify_lines"):
+        parse = getattr(J, name)
+        monkeypatch.setattr(J, name, lambda lines, name=name, parse=parse: planned.append(name) or parse(lines))
+    counts = _stream_counts(spark, land, f"{scratch}/out", f"{scratch}/ckpt", emit=lambda b, lines: None)
+    await_stream(J.start_per_file_audit(stream_text_lines(spark, land, max_files=1), *(f"{scratch}/{n}" for n in ("audit", "bad", "ckpt2"))), 300)
+    assert planned == ["valid_records", "classify_lines"]
+    assert {r.batch_id for r in counts.collect()} == {r.batch_id for r in read_batches(spark, f"{scratch}/audit").collect()} == {0, 1}
+
+
 def test_lines_of_a_running_stream_are_written_by_batch(spark, scratch):
     land, out, ckpt, lines = (os.path.join(scratch, n) for n in ("in", "out", "ckpt", "lines"))
     _land(land, [CHUNK0])
