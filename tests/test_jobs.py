@@ -14,6 +14,7 @@ import pytest
 from conftest import write_files
 from pyspark.sql import functions as F
 
+from dualmode.operators.measures import key_measures, measures_by_key, passing_values
 from dualmode.operators.parse import InvalidLineError
 from dualmode.operators.reconcile import reconcile_counts
 from dualmode.plans.jobs import batch_key_counts, run_batch_key_counts
@@ -155,6 +156,15 @@ def test_lines_are_parsed_by_one_plan_for_all_batches(spark, scratch, monkeypatc
     assert {r.batch_id for r in counts.collect()} == {r.batch_id for r in read_batches(spark, f"{scratch}/audit").collect()} == {0, 1}
 
 
+def test_measures_of_streamed_values_are_those_of_the_lines(spark, scratch):
+    land, out = f"{scratch}/in", f"{scratch}/out"
+    _land(land, [CHUNK0 + CHUNK1])
+    await_stream(run_as_stream(measures_by_key, passing_values(stream_text_lines(spark, land, max_files=1)), out, f"{scratch}/ckpt"), 300)
+    want = sorted(map(tuple, key_measures(read_text_lines(spark, land)).collect()))
+    assert [r[:3] for r in want] == [("blue", 2, 198), ("green", 1, 88), ("red", 2, 121)]
+    assert sorted(map(tuple, read_batches(spark, out).drop("batch_id").collect())) == want
+
+
 def test_lines_of_a_running_stream_are_written_by_batch(spark, scratch):
     land, out, ckpt, lines = (os.path.join(scratch, n) for n in ("in", "out", "ckpt", "lines"))
     _land(land, [CHUNK0])
