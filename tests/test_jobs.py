@@ -354,3 +354,23 @@ def test_many_files_of_a_batch_are_looked_up_by_few_tasks(spark, scratch):
     tasks = [info.numTasks for s in stages if (info := tracker.getStageInfo(s))]
     assert read_batches(spark, f"{scratch}/out").count() == 60
     assert tasks and max(tasks) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_logs_on_a_local_disk_are_written_the_cheap_way(spark, scratch):
+    _land(f"{scratch}/land", [CHUNK0])
+    used = []
+
+    def run(name):
+        lines = stream_text_lines(spark, f"{scratch}/land")
+        await_stream(start_stream(lines, lambda b, _: used.append(b.sparkSession.conf.get(runner.LOG_WRITER, None)), f"{scratch}/{name}"))
+
+    run("ours")
+    assert used == [runner.LOCAL_LOG_WRITER]
+    assert spark.conf.get(runner.LOG_WRITER, None) is None
+    own = runner.LOCAL_LOG_WRITER.replace("FileSystemBased", "FileContextBased")
+    spark.conf.set(runner.LOG_WRITER, own)
+    try:
+        run("own")
+        assert used[1:] == [own] and spark.conf.get(runner.LOG_WRITER) == own
+    finally:
+        spark.conf.unset(runner.LOG_WRITER)
